@@ -10,7 +10,7 @@ from forumkit.session import run_dir
 
 # A token's cleaned form in SQL: apostrophes deleted, other non-letters turned into spaces.
 _TOKENS = ("list_filter(list_transform(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+'), "
-           "t -> regexp_replace(replace(t, '''', ''), '[^a-zA-Z]', ' ', 'g')), t -> t <> '')")
+           "lambda t: regexp_replace(replace(t, '''', ''), '[^a-zA-Z]', ' ', 'g')), lambda t: t <> '')")
 
 HOT_WORD_COMMENTS_EXACT_SQL = f"""
 SELECT * FROM forum_comments

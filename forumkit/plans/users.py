@@ -28,7 +28,7 @@ _SQL_WHITE_SPACE = ("[\\x{9}-\\x{d}\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{2
 def _sql_state(col: str, codes_sql: str) -> str:
     # First upper-cased token equal to a code; tokens are split at single white-space characters.
     return (f"CASE WHEN {col} IS NULL OR {col} = '' THEN 'NullOrEmpty' ELSE coalesce("
-            f"list_filter(string_split_regex(upper({col}), '{_SQL_WHITE_SPACE}'), t -> t IN ({codes_sql}))[1], "
+            f"list_filter(string_split_regex(upper({col}), '{_SQL_WHITE_SPACE}'), lambda t: t IN ({codes_sql}))[1], "
             f"'Unknown') END")
 
 
