@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forumkit.functions import hot_word_key, hot_word_tokens
 
-# Largest word list that is attached to every task as an array literal; longer lists are
-# matched through a join.
-MAX_LITERAL_WORDS = 200_000
+# Largest word list that is attached to every task as one array.  The overlap test costs the
+# list's length per row, so longer lists are matched through a join instead.
+MAX_LITERAL_WORDS = 2_000
 
 
 def distinct_word_keys(hot_words: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ def users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forum_users")
 
 
-def comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forum_comments")
+def comments(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "forum_comments", spread)
 
 
-def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_dump_lines")
+def post_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "post_dump_lines", spread)
 
 
 def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read export table ``name`` from ``data_dir`` with its declared schema (no inference)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+def spread_small_scan(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A table written as one large row group is read by one task, which would run all per-row
+    work (regular expressions, decoding) on one core.  Such a scan is redistributed round-robin
+    over ``defaultParallelism`` tasks.  A large input already has at least that many
+    partitions and is returned unchanged, so this adds no shuffle at scale.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read export table ``name`` from ``data_dir`` with its declared schema (no inference).
+
+    ``spread`` redistributes a scan with too few partitions for CPU-heavy per-row work.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_small_scan(df, spark) if spread else df
