@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forumkit.functions import hot_word_key, hot_word_tokens
+from forumkit.session import reliable_checkpoint
 
 # Largest word list that is attached to every task as one array.  The overlap test costs the
 # list's length per row, so longer lists are matched through a join instead.
@@ -104,7 +105,7 @@ def exact_select(spark: SparkSession, comments: DataFrame, hot_words: DataFrame,
     if n <= max_literal_words:
         words = keys.agg(F.collect_list("key")).scalar()
         return comments.where(F.arrays_overlap(hot_word_tokens(text_col), words))
-    tagged = comments.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = reliable_checkpoint(spark, comments.withColumn("_row", F.monotonically_increasing_id()))
     hits = (tagged.select("_row", F.explode(F.array_distinct(hot_word_tokens(text_col)))
                           .alias("key"))
             .join(keys, "key").select("_row").distinct())

@@ -10,10 +10,12 @@ Plan shapes, chosen for skew (one author may write a third of all comments):
   replicates the matching user rows (or broadcasts users when they are small).
 * right outer (comments preserved): comments on the streamed left side of a left outer join,
   which adaptive execution can split in the same way.
-* left outer, full outer, symmetric anti: built from the inner join plus the unmatched rows of
-  each side.  Unmatched users are an anti join against the *distinct* commenting ids, which
-  partial aggregation shrinks map-side; unmatched comments are an anti join with comments on
-  the splittable side.  A single full outer join could not be split at all.
+* full outer: the right outer join above plus the users that no comment names.
+* left outer: the inner join plus the users that no comment names.
+* symmetric anti: comments whose id names no user plus users that no comment names.
+  Unmatched users are an anti join against the *distinct* commenting ids, which partial
+  aggregation shrinks map-side; unmatched comments are an anti join with comments on the
+  splittable side.  A single full outer join could not be split at all.
 """
 
 from __future__ import annotations
@@ -46,42 +48,46 @@ def _users_first(users: DataFrame, comments: DataFrame) -> list[str]:
     return ["u_" + c for c in users.columns] + ["c_" + c for c in comments.columns]
 
 
-def _inner(users: DataFrame, comments: DataFrame) -> DataFrame:
-    u, c = prefixed(users, "u_"), prefixed(comments, "c_")
-    return u.join(c, u["u_id"] == c["c_user_id"], "inner").select(*_users_first(users, comments))
+def _inner(u: DataFrame, c: DataFrame, order: list[str]) -> DataFrame:
+    return u.join(c, u["u_id"] == c["c_user_id"], "inner").select(*order)
 
 
-def _users_unmatched(users: DataFrame, comments: DataFrame) -> DataFrame:
-    ids = comments.select(F.col("user_id").alias("_cid")).distinct()
-    lonely = users.join(ids, users["id"] == ids["_cid"], "left_anti")
-    return lonely.select(*[F.col(c).alias("u_" + c) for c in users.columns],
-                         *_null_side(comments, "c_"))
+def _users_unmatched(u: DataFrame, c: DataFrame, comments: DataFrame, order: list[str]) -> DataFrame:
+    ids = c.select("c_user_id").distinct()
+    lonely = u.join(ids, u["u_id"] == ids["c_user_id"], "left_anti")
+    return lonely.select(*u.columns, *_null_side(comments, "c_")).select(*order)
 
 
-def _comments_unmatched(users: DataFrame, comments: DataFrame) -> DataFrame:
-    ids = users.select(F.col("id").alias("_uid")).distinct()
-    orphans = comments.join(ids, comments["user_id"] == ids["_uid"], "left_anti")
-    return orphans.select(*_null_side(users, "u_"),
-                          *[F.col(c).alias("c_" + c) for c in comments.columns])
+def _comments_unmatched(u: DataFrame, c: DataFrame, users: DataFrame, order: list[str]) -> DataFrame:
+    ids = u.select("u_id").distinct()
+    orphans = c.join(ids, c["c_user_id"] == ids["u_id"], "left_anti")
+    return orphans.select(*_null_side(users, "u_"), *c.columns).select(*order)
 
 
 def user_comment_join(users: DataFrame, comments: DataFrame, mode: str = "inner") -> DataFrame:
     """Join users with their comments in one of the modes ``inner``, ``leftouter``,
-    ``rightouter``, ``fullouter`` or ``anti`` (the unmatched rows of both sides only)."""
+    ``rightouter``, ``fullouter`` or ``anti`` (the unmatched rows of both sides only).
+
+    In every mode the comments are shuffled once; only the much smaller users side and the
+    distinct commenting ids move twice.
+    """
     mode = normalize_mode(mode)
     comments = comments.where(F.col("user_id").isNotNull())
+    u, c = prefixed(users, "u_"), prefixed(comments, "c_")
+    order = _users_first(users, comments)
     if mode == "inner":
-        return _inner(users, comments)
+        return _inner(u, c, order)
     if mode == "rightouter":
-        u, c = prefixed(users, "u_"), prefixed(comments, "c_")
-        return c.join(u, c["c_user_id"] == u["u_id"], "left").select(*_users_first(users, comments))
+        return c.join(u, c["c_user_id"] == u["u_id"], "left").select(*order)
     if mode == "leftouter":
-        return _inner(users, comments).unionByName(_users_unmatched(users, comments))
+        return _inner(u, c, order).unionByName(_users_unmatched(u, c, comments, order))
     if mode == "anti":
-        return _users_unmatched(users, comments).unionByName(_comments_unmatched(users, comments))
-    return (_inner(users, comments)
-            .unionByName(_users_unmatched(users, comments))
-            .unionByName(_comments_unmatched(users, comments)))
+        return (_users_unmatched(u, c, comments, order)
+                .unionByName(_comments_unmatched(u, c, users, order)))
+    # Matched pairs and orphan comments from one left join with comments streamed (so a hot
+    # author's partition can be split), then the users no comment names.
+    comments_kept = c.join(u, c["c_user_id"] == u["u_id"], "left").select(*order)
+    return comments_kept.unionByName(_users_unmatched(u, c, comments, order))
 
 
 def users_without_comments(users: DataFrame, comments: DataFrame) -> DataFrame:

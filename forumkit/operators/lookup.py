@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumkit.operators.joins import prefixed
 from forumkit.operators.users import latest_user_versions
+from forumkit.session import reliable_checkpoint
 
 DEFAULT_BROADCAST_BUDGET = 256 * 1024 * 1024
 
@@ -31,7 +32,7 @@ def author_lookup(spark: SparkSession, comments: DataFrame, users: DataFrame,
     no profile, with null user columns."""
     if budget_bytes is None:
         budget_bytes = DEFAULT_BROADCAST_BUDGET
-    versions = latest_user_versions(users).checkpoint(eager=True)
+    versions = reliable_checkpoint(spark, latest_user_versions(users))
     u = prefixed(versions, "u_")
     if estimated_bytes(versions) <= budget_bytes:
         u = F.broadcast(u)

@@ -21,20 +21,24 @@ def range_sorted(users: DataFrame, partitions: int) -> DataFrame:
 
 
 def year_buckets(users: DataFrame, buckets: int = 4) -> DataFrame:
-    """Rows with a valid last_access_date, identical rows collapsed, plus
-    ``bucket = year mod buckets``."""
+    """Rows with a valid last_access_date plus ``bucket = year mod buckets``; identical rows
+    are not yet collapsed (``bucket_layout`` does that without another shuffle)."""
     year = F.year(dump_instant("last_access_date"))
-    return (users.where(year.isNotNull()).distinct()
-            .withColumn("bucket", F.pmod(F.year(dump_instant("last_access_date")),
-                                         F.lit(buckets)).cast("int")))
+    return (users.where(year.isNotNull())
+            .withColumn("bucket", F.pmod(year, F.lit(buckets)).cast("int")))
 
 
 def bucket_layout(bucketed: DataFrame, partitions: int) -> DataFrame:
-    """Range layout by (bucket, id, remaining columns): each task holds a contiguous, sorted
-    stretch of one bucket, so a bucket's files in name order are its sorted rows and no single
-    task has to hold a whole bucket."""
+    """Identical rows collapsed and laid out by (bucket, id, remaining columns).
+
+    One range shuffle on all columns: identical rows meet in one task, so the de-duplication
+    that follows needs no second shuffle, and each task holds a contiguous sorted stretch of one
+    bucket.  A bucket's files in name order are its sorted rows, and no single task has to hold
+    a whole bucket.
+    """
     cols = ["bucket"] + [c for c in bucketed.columns if c != "bucket"]
-    return bucketed.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
+    return (bucketed.repartitionByRange(partitions, *cols).distinct()
+            .sortWithinPartitions(*cols).select(*bucketed.columns))
 
 
 def monthly_temperature_order(readings: DataFrame) -> DataFrame:

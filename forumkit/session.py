@@ -76,3 +76,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared base folder."""
     return f"{shared_dir(spark)}/forumkit-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(spark: SparkSession, df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, so a lost
+    executor recomputes nothing before this point."""
+    shared_dir(spark)
+    return df.checkpoint(eager=True)

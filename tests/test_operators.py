@@ -182,7 +182,7 @@ def test_year_buckets_and_range_sort(spark):
     users = users_df(spark)
     users = users.unionByName(users.where(F.col("id") == 3))
     buckets = {}
-    for r in od.year_buckets(users).collect():
+    for r in od.bucket_layout(od.year_buckets(users), 2).collect():
         buckets.setdefault(r["bucket"], []).append(r["id"])
     assert {k: sorted(v) for k, v in buckets.items()} == {0: [1, 3], 1: [2], 2: [4], 3: [6]}
     order = [r["id"] for r in od.range_sorted(users_df(spark), 3).collect()]
