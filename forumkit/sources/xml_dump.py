@@ -6,7 +6,8 @@ large file across tasks, while a line-oriented read splits any uncompressed file
 A record's attribute value may hold a raw newline, so one record can span several physical
 lines of a file.  ``read_xml_dump_text`` rebuilds the logical lines: a physical line continues
 the previous one while that one ends inside an open quoted value, which is decided by the
-parity of the quote characters read so far in the file.
+parity of the quote characters read so far in the file.  A line ends a record only outside
+quotes, so the rebuilt lines are exactly the lines as exported.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -30,7 +31,8 @@ def scan_xml_rows(lines: DataFrame, line_col: str = "line", keep=("line_no",)) -
 def physical_lines(spark: SparkSession, paths) -> DataFrame:
     """``file, block, pos, value`` for each physical line; (block, pos) orders a file's lines.
 
-    Lines split only at '\\n', so a carriage return before it stays part of the line.  Gzip
+    Lines split only at '\\n', so a carriage return before it stays part of the line; a
+    byte-order mark at the start of a file is dropped by the line reader.  Gzip
     files are decompressed by their extension and read one task per file; uncompressed files
     split into blocks read in parallel.
     """
@@ -43,31 +45,57 @@ def physical_lines(spark: SparkSession, paths) -> DataFrame:
 
 
 def logical_lines(physical: DataFrame) -> DataFrame:
-    """Join physical lines that lie inside one quoted value: ``file, line_index, line``.
+    """Join physical lines that lie inside one quoted value: ``file, start_block, start_pos,
+    line``, where (file, start_block, start_pos) orders the logical lines.
 
-    Lines are grouped per file in file order; a line opens a new logical line unless the
-    quotes before it in the file are unbalanced.  Only lines of multi-line records are
-    regrouped; the others pass through.
+    Work is parallel over the file's splits.  Within a split, the running quote parity is
+    known relative to the split's start; a table with one row per split supplies the parity at
+    each split's start and the record left open by earlier splits, so a record crossing a split
+    boundary is still rebuilt.  Lines of one-line records, nearly all of them, pass through;
+    only lines of multi-line records are regrouped.
     """
-    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
-    in_file = Window.partitionBy("file").orderBy("block", "pos")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_file.rowsBetween(Window.unboundedPreceding, 0)
-    marked = physical.select(
-        "file", "block", "pos", "value",
-        (F.coalesce(F.sum(quotes).over(before), F.lit(0)) % 2).alias("_open_before"),
-        (F.sum(quotes).over(upto) % 2).alias("_open_after"))
-    marked = marked.withColumn(
-        "line_index", F.sum(F.when(F.col("_open_before") == 0, 1).otherwise(0)).over(upto))
-    single = (F.col("_open_before") == 0) & (F.col("_open_after") == 0)
-    singles = marked.where(single).select("file", "line_index", F.col("value").alias("line"))
-    parts = marked.where(~single).groupBy("file", "line_index").agg(
+    odd = ((F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))) % 2)
+    in_split = Window.partitionBy("file", "block").orderBy("pos")
+    upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    rel = physical.select("file", "block", "pos", "value", odd.alias("_q"))
+    rel = rel.withColumn("_rb", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2)
+    # Last line at or before this one that starts a record, under either parity at the
+    # split's start.
+    rel = rel.withColumn("_k0", F.last(F.when(F.col("_rb") == 0, F.col("pos")), True).over(upto)) \
+             .withColumn("_k1", F.last(F.when(F.col("_rb") == 1, F.col("pos")), True).over(upto))
+    splits = rel.groupBy("file", "block").agg(
+        (F.sum("_q") % 2).alias("_total"),
+        F.max(F.when(F.col("_rb") == 0, F.col("pos"))).alias("_last0"),
+        F.max(F.when(F.col("_rb") == 1, F.col("pos"))).alias("_last1"))
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)) % 2)
+    last_start = F.when(F.col("_offset") == 0, F.col("_last0")).otherwise(F.col("_last1"))
+    splits = splits.withColumn("_carried", F.last(
+        F.when(last_start.isNotNull(), F.struct(F.col("block").alias("b"), last_start.alias("p"))),
+        True).over(earlier)).select("file", "block", "_offset", "_carried")
+    # One row per split of the input: bounded by the input size over the split size.
+    lines = rel.join(F.broadcast(splits), ["file", "block"])
+    local_key = F.when(F.col("_offset") == 0, F.col("_k0")).otherwise(F.col("_k1"))
+    key = F.coalesce(F.when(local_key.isNotNull(),
+                            F.struct(F.col("block").alias("b"), local_key.alias("p"))),
+                     F.col("_carried"))
+    starts = F.col("_rb") == F.col("_offset")
+    closed_after = ((F.col("_rb") + F.col("_q")) % 2) == F.col("_offset")
+    lines = lines.select("file", "block", "pos", "value", key.alias("_key"),
+                         (starts & closed_after).alias("_single"))
+    singles = lines.where("_single").select(
+        "file", F.col("block").alias("start_block"), F.col("pos").alias("start_pos"),
+        F.col("value").alias("line"))
+    parts = lines.where(~F.col("_single")).groupBy("file", "_key").agg(
         F.array_sort(F.collect_list(F.struct("block", "pos", "value"))).alias("_parts"))
-    joined = parts.select("file", "line_index",
-                          F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("line"))
+    joined = parts.select(
+        "file", F.col("_key.b").alias("start_block"), F.col("_key.p").alias("start_pos"),
+        F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("line"))
     return singles.unionByName(joined)
 
 
 def read_xml_dump_text(spark: SparkSession, paths) -> DataFrame:
-    """Logical lines of dump files as ``file, line_index, line``."""
+    """Logical lines of dump files as ``file, start_block, start_pos, line``."""
     return logical_lines(physical_lines(spark, paths))

@@ -65,3 +65,23 @@ def test_raw_records_round_trip_multi_line_records(spark, sf001, scratch):
     selected = p.lk.link_citing_lines(p.post_lines(spark, sf001))
     assert back.exceptAll(selected).count() == 0 and selected.exceptAll(back).count() == 0
     assert selected.where(F.col("line").contains("\n")).count() > 0
+
+
+def test_records_rebuilt_across_many_splits(spark, sf001, scratch):
+    from forumkit.plans._common import post_lines
+    from forumkit.sources.xml_dump import read_xml_dump_text
+    out = os.path.join(scratch, "dump")
+    lines = post_lines(spark, sf001)
+    lines.repartitionByRange(2, "line_no").sortWithinPartitions("line_no").select("line") \
+        .write.option("lineSep", "\n").text(out)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        back = read_xml_dump_text(spark, out)
+        assert spark.read.text(out).rdd.getNumPartitions() > 10
+        got = [r["line"] for r in back.orderBy("file", "start_block", "start_pos").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    # The line reader drops a byte-order mark at the start of a file.
+    expected = [r["line"].lstrip("﻿") for r in lines.orderBy("line_no").collect()]
+    assert got == expected
