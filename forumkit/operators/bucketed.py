@@ -28,19 +28,55 @@ def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def bucketed_join(spark: SparkSession, left_table: str, right_table: str, left_key: str,
-                  right_key: str, how: str = "inner") -> DataFrame:
-    """Sort-merge join of two bucketed tables on their bucket keys (no Exchange in the plan)."""
-    left, right = spark.table(left_table), spark.table(right_table)
-    return left.hint("merge").join(right, left[left_key] == right[right_key], how)
+# Most rows of the small side that may be replicated for the hot keys of the big side.
+MAX_REPLICATED_HOT_ROWS = 1_000_000
+
+
+def hot_keys(spark: SparkSession, table: str, key: str, buckets: int) -> list:
+    """Keys of a bucketed table holding more rows than an average bucket.
+
+    The count per key needs no shuffle, because the table is bucketed on the key; at most
+    ``buckets`` keys can qualify, so the list is small.
+    """
+    counts = spark.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return [r[0] for r in counts.where(F.col("n") * buckets > total).select(key).collect()]
+
+
+def bucketed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                  how: str = "inner", hot: list | None = None) -> DataFrame:
+    """Join of two bucketed tables on their bucket keys; ``right`` is the large side and the
+    two sides have distinct column names.
+
+    Keys listed in ``hot`` (see ``hot_keys``) are split off: their right rows are streamed in
+    parallel against a replicated copy of the matching left rows, so one key cannot make one
+    bucket a straggler.  All other keys are merged bucket by bucket with no Exchange.  ``how``
+    is ``inner`` or ``full``.
+    """
+    if hot:
+        left_hot = left.where(F.col(left_key).isin(hot))
+        if left_hot.count() > MAX_REPLICATED_HOT_ROWS:
+            hot = None
+    if not hot:
+        return left.hint("merge").join(right, left[left_key] == right[right_key], how)
+    left_cold = left.where(~F.col(left_key).isin(hot))
+    right_cold = right.where(~F.col(right_key).isin(hot))
+    cold = left_cold.hint("merge").join(right_cold, left_cold[left_key] == right_cold[right_key], how)
+    # Hot keys come from the right side, so every left row of a hot key has a match.
+    right_hot = right.where(F.col(right_key).isin(hot))
+    hot_part = right_hot.join(F.broadcast(left_hot), right_hot[right_key] == left_hot[left_key],
+                              "inner" if how == "inner" else "left")
+    return cold.unionByName(hot_part.select(*cold.columns))
 
 
 def keyed_merge_join(spark: SparkSession, left_table: str, right_table: str,
-                     how: str = "inner") -> DataFrame:
-    """Join two keyed text tables (``key, value``) on key text; the key is not output."""
-    joined = bucketed_join(spark, left_table, right_table, "key", "key", how)
-    left, right = spark.table(left_table), spark.table(right_table)
-    return joined.select(left["value"].alias("left_value"), right["value"].alias("right_value"))
+                     how: str = "inner", buckets: int | None = None) -> DataFrame:
+    """Join two keyed text tables (``key, value``) on key text; the key is not output.
+    With ``buckets`` given, hot keys of the right table are split off."""
+    left = spark.table(left_table).select(F.col("key").alias("_lkey"), F.col("value").alias("left_value"))
+    right = spark.table(right_table).select(F.col("key").alias("_rkey"), F.col("value").alias("right_value"))
+    hot = hot_keys(spark, right_table, "key", buckets) if buckets else None
+    return bucketed_join(left, right, "_lkey", "_rkey", how, hot).select("left_value", "right_value")
 
 
 def store_keyed_sides(spark: SparkSession, keyed: DataFrame, base_path: str, buckets: int,

@@ -120,12 +120,12 @@ def scan_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_merge_join(spark: SparkSession, data_dir: str, how: str = "inner",
-                     buckets: int = 8, base: str | None = None) -> DataFrame:
+                     buckets: int = 16, base: str | None = None) -> DataFrame:
     """Both files of the keyed export laid out as tables bucketed and sorted by key, then
     merged with no shuffle in the join."""
     base = base or run_dir(spark, "keyed_tables")
     left, right = bk.store_keyed_sides(spark, _keyed(spark, data_dir), base, buckets)
-    return bk.keyed_merge_join(spark, left, right, how)
+    return bk.keyed_merge_join(spark, left, right, how, buckets)
 
 
 def keyed_merge_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,15 +136,18 @@ def keyed_merge_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_merge_join(spark, data_dir, "full")
 
 
-def bucketed_user_comment_join(spark: SparkSession, data_dir: str, buckets: int = 8,
+def bucketed_user_comment_join(spark: SparkSession, data_dir: str, buckets: int = 16,
                                base: str | None = None) -> DataFrame:
     """Users bucketed by id and comments by user_id, same bucket count, then joined with no
-    shuffle; the rows equal the inner join's."""
+    shuffle; the rows equal the inner join's.  Authors who alone outweigh a bucket (the
+    moderation bot) are joined against a replicated copy of their user rows instead."""
     base = base or run_dir(spark, "bucketed_user_comment")
     u_name, c_name = bk.unique_table_name("users_by_id"), bk.unique_table_name("comments_by_user")
     bk.write_bucketed(jo.prefixed(users(spark, data_dir), "u_"), u_name, f"{base}/{u_name}",
                       "u_id", buckets)
     c = comments(spark, data_dir).where(F.col("user_id").isNotNull())
     bk.write_bucketed(jo.prefixed(c, "c_"), c_name, f"{base}/{c_name}", "c_user_id", buckets)
-    joined = bk.bucketed_join(spark, u_name, c_name, "u_id", "c_user_id", "inner")
+    hot = bk.hot_keys(spark, c_name, "c_user_id", buckets)
+    joined = bk.bucketed_join(spark.table(u_name), spark.table(c_name), "u_id", "c_user_id",
+                              "inner", hot)
     return joined.select(*["u_" + x for x in USER_COLUMNS], *["c_" + x for x in COMMENT_COLUMNS])
