@@ -21,9 +21,21 @@ def utf16_length(c) -> Column:
 
 
 def hot_word_tokens(c) -> Column:
-    """Cleaned tokens of a text: split at separator runs, apostrophes deleted, every other
-    non-letter turned into an in-token space.  May contain empty strings, which match nothing.
-    Null text gives null."""
+    """Tokens of a text with apostrophes deleted: split at separator runs.  May contain empty
+    strings, which match nothing; null text gives null.
+
+    For a hot word made of ASCII letters only, a cleaned token equals the word exactly when
+    this token does: any other character would have become a space in the cleaned token.  So
+    these tokens suffice whenever no hot word holds a space, and need no per-character
+    rewriting of the text.
+    """
+    return F.split(F.replace(as_col(c), F.lit("'"), F.lit("")), TOKEN_SEPARATOR_CLASS + "+")
+
+
+def cleaned_hot_word_tokens(c) -> Column:
+    """Fully cleaned tokens: apostrophes deleted and every other non-letter turned into an
+    in-token space (encoded as ``IN_TOKEN_SPACE``).  Needed only for hot words that hold a
+    space."""
     cleaned = F.regexp_replace(F.replace(as_col(c), F.lit("'"), F.lit("")),
                                r"[^a-zA-Z \t\n\r\f]", IN_TOKEN_SPACE)
     return F.split(cleaned, TOKEN_SEPARATOR_CLASS + "+")

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forumkit.functions import hot_word_key, hot_word_tokens
+from forumkit.functions.text import IN_TOKEN_SPACE, cleaned_hot_word_tokens
 from forumkit.session import reliable_checkpoint
 
 # Largest word list that is attached to every task as one array.  The overlap test costs the
@@ -28,6 +29,16 @@ def distinct_word_keys(hot_words: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
+def has_spaced_words(hot_words: DataFrame) -> bool:
+    """Whether a matchable hot word holds a space, which only fully cleaned tokens can match."""
+    keys = distinct_word_keys(hot_words)
+    return keys.where(F.col("key").contains(IN_TOKEN_SPACE)).limit(1).count() > 0
+
+
+def token_column(text_col: str, spaced: bool) -> Column:
+    return cleaned_hot_word_tokens(text_col) if spaced else hot_word_tokens(text_col)
+
+
 def bloom_parameters(expected_items: int, fpp: float) -> tuple[int, int]:
     """(bits, hashes) for ``expected_items`` at false-positive rate ``fpp``; bits are a
     multiple of 64."""
@@ -38,7 +49,10 @@ def bloom_parameters(expected_items: int, fpp: float) -> tuple[int, int]:
 
 
 def _positions(token: Column, num_bits: int, num_hashes: int) -> list[Column]:
-    h = F.xxhash64(token)
+    return _positions_of_hash(F.xxhash64(token), num_bits, num_hashes)
+
+
+def _positions_of_hash(h: Column, num_bits: int, num_hashes: int) -> list[Column]:
     h1 = h.bitwiseAND(F.lit(0xFFFFFFFF))
     h2 = F.shiftrightunsigned(h, 32)
     return [F.pmod(h1 + F.lit(i) * h2, F.lit(num_bits)) for i in range(num_hashes)]
@@ -64,54 +78,96 @@ def bloom_build(spark: SparkSession, hot_words: DataFrame, fpp: float = 0.005,
     dense = (spark.range(num_bits // 64).select(F.col("id").cast("int").alias("slot"))
              .join(slots, "slot", "left")
              .select("slot", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")))
+    spaced = keys.where(F.col("key").contains(IN_TOKEN_SPACE)).limit(1).count() > 0
     return dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("slot", "bits"))),
                                  lambda e: e["bits"]).alias("bitmap")) \
         .select(F.lit(num_bits).cast("bigint").alias("num_bits"),
-                F.lit(num_hashes).alias("num_hashes"), "bitmap")
+                F.lit(num_hashes).alias("num_hashes"), "bitmap",
+                F.lit(spaced).alias("spaced_words"))
 
 
-def bloom_might_contain(token: Column, bitmap: Column, num_bits: int, num_hashes: int) -> Column:
+def bloom_might_contain(token_hash: Column, bitmap: Column, num_bits: int,
+                        num_hashes: int) -> Column:
+    """Whether every bit of a token (given by its xxhash64) is set."""
     cond = None
-    for p in _positions(token, num_bits, num_hashes):
+    for p in _positions_of_hash(token_hash, num_bits, num_hashes):
         bit = F.bit_get(F.get(bitmap, (p / 64).cast("int")), (p % 64).cast("int")) == 1
         cond = bit if cond is None else cond & bit
     return cond
 
 
-def bloom_select(comments: DataFrame, bloom: DataFrame, text_col: str = "text") -> DataFrame:
+def bloom_select(comments: DataFrame, bloom: DataFrame, text_col: str = "text",
+                 verify_words: DataFrame | None = None) -> DataFrame:
     """Comments with a token the filter may contain: every true match, plus false positives at
-    about the filter's rate per distinct token.  Each input row appears at most once."""
-    params = bloom.select("num_bits", "num_hashes").first()
+    about the filter's rate per distinct token.  Each input row appears at most once.  With
+    ``verify_words`` (the hot word table), candidates are checked exactly as well."""
+    params = bloom.select("num_bits", "num_hashes", "spaced_words").first()
     num_bits, num_hashes = int(params["num_bits"]), int(params["num_hashes"])
-    tokens = F.array_distinct(hot_word_tokens(text_col))
-    # The bitmap is attached once per row from a scalar subquery, so the probe lambda reads a
-    # column rather than a subquery.
-    hit = F.exists(tokens, lambda t: (t != "") & bloom_might_contain(
-        t, F.col("_bloom_bitmap"), num_bits, num_hashes))
-    return (comments.withColumn("_bloom_bitmap", bloom.select("bitmap").scalar())
-            .where(F.col(text_col).isNotNull() & hit).drop("_bloom_bitmap"))
+    tokens = F.array_remove(F.array_distinct(token_column(text_col, bool(params["spaced_words"]))), "")
+    # Each token is hashed once; the bitmap is attached once per row from a scalar subquery,
+    # so the probe lambda reads a column rather than a subquery.
+    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
+    hit = F.exists(hashes, lambda h: bloom_might_contain(h, F.col("_bloom_bitmap"), num_bits,
+                                                         num_hashes))
+    chosen = (comments.withColumn("_bloom_bitmap", bloom.select("bitmap").scalar())
+              .where(F.col(text_col).isNotNull() & hit).drop("_bloom_bitmap"))
+    if verify_words is None:
+        return chosen
+    return exact_select(comments.sparkSession, chosen, verify_words, text_col)
+
+
+def bounded_word_list(keys: DataFrame, limit: int) -> list[str]:
+    """The matchable words as a list, refusing a list longer than ``limit``."""
+    words = [r["key"] for r in keys.limit(limit + 1).collect()]
+    if len(words) > limit:
+        raise ValueError(f"hot word list longer than {limit} words; match it with a join")
+    return words
+
+
+def word_set_match(tokens: Column, words: list[str]) -> Column:
+    """Whether some token is one of ``words`` (a hash-set lookup per token)."""
+    if not words:
+        return F.lit(False)
+    return F.exists(tokens, lambda t: t.isin(words))
 
 
 def exact_select(spark: SparkSession, comments: DataFrame, hot_words: DataFrame,
                  text_col: str = "text", max_literal_words: int = MAX_LITERAL_WORDS) -> DataFrame:
     """Comments with a cleaned token equal to a hot word; no false positives.
 
-    A word list of bounded size is attached to every task as one array (a scalar subquery) and
-    tested with ``arrays_overlap``, all inside generated code.  A larger list is matched with a
-    join of exploded distinct tokens on the word, which never sends the list to one place.
+    A word list of bounded size (counted first) is attached to every task as a hash set and
+    each token is looked up in it.  A larger list is matched with a join of exploded distinct
+    tokens on the word, which never sends the list to one place.
     """
     keys = distinct_word_keys(hot_words)
     n = keys.count()
+    tokens = token_column(text_col, has_spaced_words(hot_words))
     if n <= max_literal_words:
-        words = keys.agg(F.collect_list("key")).scalar()
-        return comments.where(F.arrays_overlap(hot_word_tokens(text_col), words))
+        return comments.where(word_set_match(tokens, bounded_word_list(keys, max_literal_words)))
     tagged = reliable_checkpoint(spark, comments.withColumn("_row", F.monotonically_increasing_id()))
-    hits = (tagged.select("_row", F.explode(F.array_distinct(hot_word_tokens(text_col)))
-                          .alias("key"))
+    hits = (tagged.select("_row", F.explode(F.array_distinct(tokens)).alias("key"))
             .join(keys, "key").select("_row").distinct())
     return tagged.join(hits, "_row", "left_semi").drop("_row")
 
 
+def hot_word_frequencies(spark: SparkSession, comments: DataFrame, hot_words: DataFrame,
+                         text_col: str = "text") -> DataFrame:
+    """Comment rows (copies counted) holding each hot word as a cleaned token.
+
+    Only matching rows are exploded into their distinct tokens, and the tokens meet the word
+    list (at most ``MAX_LITERAL_WORDS`` rows, checked) in a broadcast join.
+    """
+    keys = distinct_word_keys(hot_words)
+    bounded_word_list(keys, MAX_LITERAL_WORDS)
+    tokens = token_column(text_col, has_spaced_words(hot_words))
+    matches = exact_select(spark, comments, hot_words, text_col)
+    exploded = matches.select(F.explode(F.array_distinct(tokens)).alias("key"))
+    return (exploded.join(F.broadcast(keys), "key").groupBy("key")
+            .agg(F.count(F.lit(1)).alias("comment_count"))
+            .select(F.replace(F.col("key"), F.lit(IN_TOKEN_SPACE), F.lit(" ")).alias("word"),
+                    "comment_count"))
+
+
 def hot_hits_per_user(matches: DataFrame) -> DataFrame:
     """Matching comments per non-null user_id."""
     return (matches.where(F.col("user_id").isNotNull()).groupBy("user_id")

@@ -12,12 +12,13 @@ def users_by_last_access(users: DataFrame) -> DataFrame:
     return users.where(F.col("last_access_date").isNotNull()).orderBy("last_access_date", "id")
 
 
-def range_sorted(users: DataFrame, partitions: int) -> DataFrame:
-    """Rows with a non-null last_access_date, range-partitioned into ``partitions`` tasks so
-    that part files in name order concatenate to the global order (last access text, id)."""
-    return (users.where(F.col("last_access_date").isNotNull())
-            .repartitionByRange(partitions, "last_access_date", "id")
-            .sortWithinPartitions("last_access_date", "id"))
+def range_sorted(users: DataFrame, partitions: int, key: str = "last_access_date") -> DataFrame:
+    """Rows with a non-null ``key``, range-partitioned into ``partitions`` tasks so that part
+    files in name order concatenate to the global order (key, id).  Text keys compare by code
+    point, so invalid dates are kept and sort as text; repeated rows are kept."""
+    return (users.where(F.col(key).isNotNull())
+            .repartitionByRange(partitions, key, "id")
+            .sortWithinPartitions(key, "id"))
 
 
 def year_buckets(users: DataFrame, buckets: int = 4) -> DataFrame:
@@ -41,8 +42,9 @@ def bucket_layout(bucketed: DataFrame, partitions: int) -> DataFrame:
             .sortWithinPartitions(*cols).select(*bucketed.columns))
 
 
-def monthly_temperature_order(readings: DataFrame) -> DataFrame:
-    """Per year_month (year text then month text) all temperatures ascending, duplicates kept.
+def monthly_temperature_order(readings: DataFrame, ascending: bool = True) -> DataFrame:
+    """Per year_month (year text then month text) all temperatures in order (ascending by
+    default), duplicates kept.
 
     Readings are first counted per (month, temperature); the shuffle carries each distinct
     value once, and the sorted list is rebuilt from the counts.
@@ -50,7 +52,7 @@ def monthly_temperature_order(readings: DataFrame) -> DataFrame:
     counts = (readings.select(F.concat("year", "month").alias("year_month"), "temperature")
               .groupBy("year_month", "temperature").agg(F.count(F.lit(1)).alias("_n")))
     grouped = counts.groupBy("year_month").agg(
-        F.array_sort(F.collect_list(F.struct("temperature", "_n"))).alias("_vals"))
+        F.sort_array(F.collect_list(F.struct("temperature", "_n")), asc=ascending).alias("_vals"))
     temps = F.flatten(F.transform("_vals", lambda v: F.array_repeat(v["temperature"], v["_n"].cast("int"))))
     return grouped.select("year_month", temps.alias("temperatures"))
 
@@ -60,3 +62,15 @@ def monthly_temperature_range(readings: DataFrame) -> DataFrame:
             .agg(F.min("temperature").alias("min_temperature"),
                  F.max("temperature").alias("max_temperature"),
                  F.count(F.lit(1)).alias("n")))
+
+
+def monthly_temperature_rows(readings: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The grouped order as rows: ``year_month, temperature, day`` ordered by month, then
+    temperature, then day.  Range partitioning spreads a large month over several tasks, so no
+    month has to fit in one task or one row."""
+    rows = readings.select(F.concat("year", "month").alias("year_month"), "temperature", "day")
+    if partitions:
+        rows = rows.repartitionByRange(partitions, "year_month", "temperature", "day") \
+            .sortWithinPartitions("year_month", "temperature", "day")
+        return rows
+    return rows.orderBy("year_month", "temperature", "day")

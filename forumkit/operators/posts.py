@@ -49,3 +49,19 @@ def split_post_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     posts = typed_posts(lines, line_col).where(F.col("id").isNotNull()).drop("line_no")
     quarantine = (lines.select("*", reason.alias("reason")).where(F.col("reason").isNotNull()))
     return posts, quarantine
+
+
+def comments_per_post(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per post id with a valid Id: type, owner, the comment count the export lists, and the
+    distinct comment ids that name the post.  Comments are counted per post before the join,
+    so a post with many comments moves as one row; posts without comments get 0."""
+    per_post = (posts.where(F.col("id").isNotNull()).groupBy("id")
+                .agg(F.max("post_type_id").alias("post_type_id"),
+                     F.max("owner_user_id").alias("owner_user_id"),
+                     F.max("comment_count").alias("listed_comment_count")))
+    counts = (comments.where(F.col("post_id").isNotNull()).select("post_id", "id").distinct()
+              .groupBy("post_id").agg(F.count(F.lit(1)).alias("comment_count")))
+    joined = per_post.join(counts, per_post["id"] == counts["post_id"], "left")
+    return joined.select(per_post["id"].alias("post_id"), "post_type_id", "owner_user_id",
+                         "listed_comment_count",
+                         F.coalesce("comment_count", F.lit(0).cast("bigint")).alias("comment_count"))

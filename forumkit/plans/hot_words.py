@@ -46,3 +46,16 @@ def hot_word_comments_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_word_hits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return hw.hot_hits_per_user(hot_word_comments_exact(spark, data_dir))
+
+
+HOT_WORD_FREQUENCIES_SQL = f"""
+SELECT t AS word, count(*) AS comment_count
+FROM (SELECT unnest(list_distinct({_TOKENS})) AS t FROM forum_comments WHERE text IS NOT NULL)
+WHERE t IN (SELECT word FROM hot_words) GROUP BY t
+"""
+
+
+def hot_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments holding each hot word, to tune the word list."""
+    return hw.hot_word_frequencies(spark, comments(spark, data_dir, spread=True),
+                                   hot_words(spark, data_dir))

@@ -54,3 +54,14 @@ def monthly_temperature_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ops.monthly_temperature_range(readings(spark, data_dir))
+
+
+MONTHLY_TEMPERATURE_SORTED_ROWS_SQL = f"""
+SELECT year || month AS year_month, temperature, day FROM ({_VALID}) ORDER BY 1, 2, 3
+"""
+
+
+def monthly_temperature_sorted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid reading as ``year_month, temperature, day``, ordered by month, then
+    temperature, then day: the grouped order as rows, for months too large for one array."""
+    return order_ops.monthly_temperature_rows(readings(spark, data_dir))

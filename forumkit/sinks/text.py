@@ -33,6 +33,12 @@ def write_raw_records(df: DataFrame, path: str, raw_col: str = "line",
     write_lines(df.select(F.col(raw_col).alias("line")), path, mode)
 
 
+def write_activity_report(activity: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """The per-user activity report as text: ``id<TAB>MinDate: ..<TAB>MaxDate: ..<TAB>CommentCounts: n``."""
+    from forumkit.operators.activity import activity_report_lines
+    write_lines(activity_report_lines(activity), path, mode)
+
+
 def read_lines(spark, path: str):
     """Lines written by ``write_lines``, split only at '\\n' so carriage returns survive."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

@@ -15,3 +15,8 @@ def parse_activity_report(lines: DataFrame, line_col: str = "line") -> DataFrame
 def read_activity_report(spark: SparkSession, paths) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(paths).withColumnRenamed("value", "line")
     return parse_activity_report(lines)
+
+
+def sort_report_by_count(report: DataFrame) -> DataFrame:
+    """Report lines by comment count ascending (the busiest user last), ties by line text."""
+    return report.orderBy("comment_count", "raw")

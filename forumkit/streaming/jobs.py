@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumkit import schemas
-from forumkit.functions import hot_word_tokens
 from forumkit.operators.comments import length_rows, valid_comment_rows
-from forumkit.operators.hot_words import distinct_word_keys
+from forumkit.operators.hot_words import (MAX_LITERAL_WORDS, bounded_word_list,
+                                          distinct_word_keys, has_spaced_words, token_column,
+                                          word_set_match)
 from forumkit.operators.links import link_index_from_pairs, links_per_post
 from forumkit.streaming.log_table import UpdateLogTable
 
@@ -82,10 +83,12 @@ def hot_word_comment_stream(spark: SparkSession, stream: DataFrame, hot_words: D
                             out: str, checkpoint: str) -> DataFrame:
     """Incoming comments with a cleaned token equal to a hot word, appended unchanged.
 
-    The word list is a bounded side table, evaluated per micro-batch as one array.
+    The word list is a bounded side table (at most ``MAX_LITERAL_WORDS``) attached to every
+    task as a hash set.
     """
-    words = distinct_word_keys(hot_words).agg(F.collect_list("key")).scalar()
-    selected = stream.where(F.arrays_overlap(hot_word_tokens("text"), words))
+    words = bounded_word_list(distinct_word_keys(hot_words), MAX_LITERAL_WORDS)
+    tokens = token_column("text", has_spaced_words(hot_words))
+    selected = stream.where(word_set_match(tokens, words))
     _run_append(selected, out, checkpoint, "hot_word_comments")
     return spark.read.parquet(out)
 

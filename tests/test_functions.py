@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from forumkit.functions import (CORRECTED_STATE_CODES, attr_map, attr_names, attr_value,
                                 attr_values, dump_instant, hot_word_key, hot_word_tokens,
                                 html_unescape, is_row_line, state_label, strict_int, utf16_length)
-from forumkit.functions.text import IN_TOKEN_SPACE
+from forumkit.functions.text import IN_TOKEN_SPACE, cleaned_hot_word_tokens
 
 
 def one_col(spark, values, expr, type_name="string"):
@@ -51,7 +51,9 @@ def test_state_label_follows_tokens(spark):
 
 
 def test_hot_word_tokens_clean_inside_tokens(spark):
-    got = one_col(spark, ["don't use Spark", "spark, yes", "  a-b\tc", None], hot_word_tokens)
+    plain = one_col(spark, ["don't use Spark", "spark, yes", None], hot_word_tokens)
+    assert plain == [["dont", "use", "Spark"], ["spark,", "yes"], None]
+    got = one_col(spark, ["don't use Spark", "spark, yes", "  a-b\tc", None], cleaned_hot_word_tokens)
     assert got[0] == ["dont", "use", "Spark"]
     assert got[1] == ["spark" + IN_TOKEN_SPACE, "yes"]
     assert got[2] == ["", "a" + IN_TOKEN_SPACE + "b", "c"]

@@ -143,10 +143,22 @@ def test_bloom_and_exact_hot_words(spark):
     assert sorted(r["id"] for r in hw.exact_select(spark, comments, words, max_literal_words=0).collect()) == exact
     bloom = hw.bloom_build(spark, words)
     assert set(exact) <= {r["id"] for r in hw.bloom_select(comments, bloom).collect()}
+    assert sorted(r["id"] for r in hw.bloom_select(comments, bloom, verify_words=words).collect()) == exact
+
+
+def test_hot_words_with_spaces_match_cleaned_tokens(spark):
+    # Made-up comments: "a-b" cleans to "a b"; "a--b" cleans to "a  b".
+    comments = comments_df(spark, [(1, 1, 0, "x a-b y", "2015-01-01T00:00:00.000", 1, None),
+                                   (2, 1, 0, "a--b", "2015-01-01T00:00:00.000", 1, None),
+                                   (3, 1, 0, "ab", "2015-01-01T00:00:00.000", 1, None)])
+    words = spark.createDataFrame([("a b",), ("ab",)], "word string")
+    assert sorted(r["id"] for r in hw.exact_select(spark, comments, words).collect()) == [1, 3]
+    bloom = hw.bloom_build(spark, words)
+    assert {1, 3} <= {r["id"] for r in hw.bloom_select(comments, bloom).collect()}
 
 
 def test_bloom_has_no_false_negatives_and_bounded_false_positives(spark, sf001):
-    from forumkit.functions import hot_word_tokens
+    from forumkit.functions.text import cleaned_hot_word_tokens
     from forumkit.plans._common import comments, hot_words
     c, w = comments(spark, sf001), hot_words(spark, sf001)
     exact = hw.exact_select(spark, c, w)
@@ -154,7 +166,7 @@ def test_bloom_has_no_false_negatives_and_bounded_false_positives(spark, sf001):
     assert exact.exceptAll(chosen).count() == 0
     extra = chosen.exceptAll(exact).count()
     non_matching = c.where(F.col("text").isNotNull()).exceptAll(exact)
-    probes = non_matching.select(F.size(F.array_remove(F.array_distinct(hot_word_tokens("text")), "")).alias("k")) \
+    probes = non_matching.select(F.size(F.array_remove(F.array_distinct(cleaned_hot_word_tokens("text")), "")).alias("k")) \
         .agg(F.sum("k")).first()[0]
     assert extra <= 0.012 * probes + 10
 
@@ -173,6 +185,10 @@ def test_readings_parse_and_monthly_order(spark):
     assert readings.count() == 7
     got = {r["year_month"]: r["temperatures"] for r in od.monthly_temperature_order(readings).collect()}
     assert got == {"200111": [9, 40], "201201": [-3, 5, 5, 45], "20121": [4]}
+    desc = {r["year_month"]: r["temperatures"] for r in od.monthly_temperature_order(readings, False).collect()}
+    assert desc["201201"] == [45, 5, 5, -3]
+    rows = [(r["year_month"], r["temperature"]) for r in od.monthly_temperature_rows(readings).collect()]
+    assert rows[:3] == [("200111", 9), ("200111", 40), ("201201", -3)]
     rng = {r["year_month"]: (r["min_temperature"], r["max_temperature"], r["n"])
            for r in od.monthly_temperature_range(readings).collect()}
     assert rng["201201"] == (-3, 45, 4)
