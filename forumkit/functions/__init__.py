@@ -6,12 +6,12 @@ from forumkit.functions.text import (hot_word_key, hot_word_tokens, html_unescap
                                      utf16_length)
 from forumkit.functions.xml import (attr_map, attr_names, attr_value, attr_values,
                                     is_row_line)
-from forumkit.functions.states import (CORRECTED_STATE_CODES, REFERENCE_STATE_CODES,
+from forumkit.functions.states import (CORRECTED_STATE_CODES, HISTORICAL_STATE_CODES,
                                        state_label)
 
 __all__ = [
     "DUMP_DATE_PATTERN", "dump_instant", "render_report_date", "strict_int", "strict_long",
     "hot_word_key", "hot_word_tokens", "html_unescape", "utf16_length", "attr_map",
     "attr_names", "attr_value", "attr_values", "is_row_line", "CORRECTED_STATE_CODES",
-    "REFERENCE_STATE_CODES", "state_label",
+    "HISTORICAL_STATE_CODES", "state_label",
 ]

@@ -6,7 +6,7 @@ from forumkit.functions._col import as_col
 
 # The 50 state codes as the forum's historical state job lists them: SF stands where SD belongs
 # and DC is absent.  Kept as the default so counts stay comparable with earlier reports.
-REFERENCE_STATE_CODES = (
+HISTORICAL_STATE_CODES = (
     "AL", "AK", "AZ", "AR", "CA", "CO", "CT", "DE", "FL", "GA", "HI", "ID", "IL", "IN", "IA",
     "KS", "KY", "LA", "ME", "MD", "MA", "MI", "MN", "MS", "MO", "MT", "NE", "NV", "NH", "NJ",
     "NM", "NY", "NC", "ND", "OH", "OK", "OR", "PA", "RI", "SC", "SF", "TN", "TX", "UT", "VT",
@@ -25,7 +25,7 @@ NULL_OR_EMPTY = "NullOrEmpty"
 UNKNOWN = "Unknown"
 
 
-def state_pattern(codes=REFERENCE_STATE_CODES) -> str:
+def state_pattern(codes=HISTORICAL_STATE_CODES) -> str:
     """Regex whose leftmost match is the first white-space-delimited token equal to a code.
     White space follows Unicode, and consecutive white space gives empty tokens, which are
     never codes."""
@@ -34,7 +34,7 @@ def state_pattern(codes=REFERENCE_STATE_CODES) -> str:
     return r"(?U)(?<!\S)(" + "|".join(codes) + r")(?!\S)"
 
 
-def state_label(location, codes=REFERENCE_STATE_CODES) -> Column:
+def state_label(location, codes=HISTORICAL_STATE_CODES) -> Column:
     """'NullOrEmpty' for a null or empty location; else the first upper-cased token that is a
     code; else 'Unknown'.  Punctuation is not stripped, so 'CA,' is not a code and the word
     'de' is DE."""

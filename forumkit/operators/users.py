@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, functions as F
 
-from forumkit.functions import REFERENCE_STATE_CODES, dump_instant, state_label, strict_int
+from forumkit.functions import HISTORICAL_STATE_CODES, dump_instant, state_label, strict_int
 from forumkit.functions.states import NULL_OR_EMPTY, UNKNOWN
 
 
@@ -44,7 +44,7 @@ def users_per_location(users: DataFrame) -> DataFrame:
             .groupBy("location").agg(F.count(F.lit(1)).alias("user_count")))
 
 
-def users_per_state(users: DataFrame, codes=REFERENCE_STATE_CODES) -> DataFrame:
+def users_per_state(users: DataFrame, codes=HISTORICAL_STATE_CODES) -> DataFrame:
     """Rows per state label (first code token, 'Unknown' or 'NullOrEmpty').
 
     The default code list is the historical one (SF in place of SD, no DC); pass
@@ -53,11 +53,11 @@ def users_per_state(users: DataFrame, codes=REFERENCE_STATE_CODES) -> DataFrame:
             .groupBy("state").agg(F.count(F.lit(1)).alias("user_count")))
 
 
-def state_labels(codes=REFERENCE_STATE_CODES) -> list[str]:
+def state_labels(codes=HISTORICAL_STATE_CODES) -> list[str]:
     return list(codes) + [UNKNOWN, NULL_OR_EMPTY]
 
 
-def observe_state_counters(users: DataFrame, codes=REFERENCE_STATE_CODES,
+def observe_state_counters(users: DataFrame, codes=HISTORICAL_STATE_CODES,
                            name: str = "state_counters") -> tuple[DataFrame, Observation]:
     """Attach the state counts to ``users`` as metrics of whatever pass runs over it next.
 

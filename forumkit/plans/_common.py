@@ -45,7 +45,7 @@ def stored(spark: SparkSession, df: DataFrame, job: str, mode: str = "overwrite"
     return spark.read.parquet(path)
 
 
-# SQL fragments shared by the reference statements (DuckDB dialect).
+# SQL fragments shared by the SQL statements of the jobs (DuckDB dialect).
 def sql_instant(col: str) -> str:
     """A dump date as a timestamp, or NULL unless the text is a valid dump date."""
     return (f"CASE WHEN regexp_full_match({col}, "

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from forumkit.operators import ordering as order_ops
 from forumkit.plans._common import reading_lines
+from forumkit.session import run_dir
 from forumkit.sources.readings import parse_reading_lines, valid_reading
 
+_log = logging.getLogger(__name__)
+
 _VALID = """
 SELECT line_no, split_part(line, ',', 1) AS year, split_part(line, ',', 2) AS month,
        split_part(line, ',', 3) AS day, try_cast(split_part(line, ',', 4) AS INTEGER) AS temperature
@@ -33,8 +38,15 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_reading_lines(reading_lines(spark, data_dir))
 
 
-def scan_reading_lines(spark: SparkSession, data_dir: str) -> tuple | DataFrame:
-    return readings(spark, data_dir)
+def scan_reading_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Valid readings written to ``<out>/readings``; the numbers of lines read and skipped,
+    counted during the same pass, go to ``<out>/report`` and the log."""
+    out = out or run_dir(spark, "readings")
+    counts = scan_reading_lines_with_report(spark, data_dir, f"{out}/readings")
+    spark.createDataFrame([(counts["lines"], counts["skipped"])], "lines bigint, skipped bigint") \
+        .write.mode("overwrite").parquet(f"{out}/report")
+    _log.info("reading lines: %d read, %d skipped", counts["lines"], counts["skipped"])
+    return spark.read.parquet(f"{out}/readings")
 
 
 def scan_reading_lines_with_report(spark: SparkSession, data_dir: str, out: str) -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from forumkit.functions import CORRECTED_STATE_CODES, REFERENCE_STATE_CODES
+from forumkit.functions import CORRECTED_STATE_CODES, HISTORICAL_STATE_CODES
 from forumkit.operators import ordering as order_ops
 from forumkit.operators import users as uo
 from forumkit.operators.activity import user_activity
@@ -16,7 +16,7 @@ from forumkit.session import run_dir
 from forumkit.sinks import text as text_sink
 from forumkit.sinks.text import read_lines
 
-_CODES_SQL = ", ".join(f"'{c}'" for c in REFERENCE_STATE_CODES)
+_CODES_SQL = ", ".join(f"'{c}'" for c in HISTORICAL_STATE_CODES)
 _CORRECTED_SQL = ", ".join(f"'{c}'" for c in CORRECTED_STATE_CODES)
 
 

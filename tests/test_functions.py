@@ -15,6 +15,8 @@ def one_col(spark, values, expr, type_name="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+# The values below are made up for the tests; many are malformed on purpose.
+
 def test_dump_instant_accepts_only_real_dump_dates(spark):
     values = ["2015-01-01T09:00:00.000", "2015-01-01T09:00:00", "2015-01-01T09:00:00.5",
               "2015-01-01T09:00:00.12", "2016-02-29T23:59:59.999", "2015-02-30T00:00:00.000",

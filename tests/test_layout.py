@@ -85,3 +85,12 @@ def test_records_rebuilt_across_many_splits(spark, sf001, scratch):
     # The line reader drops a byte-order mark at the start of a file.
     expected = [r["line"].lstrip("﻿") for r in lines.orderBy("line_no").collect()]
     assert got == expected
+
+
+def test_reading_scan_reports_skipped_lines(spark, sf001, scratch):
+    from forumkit.plans import readings as r
+    out = os.path.join(scratch, "readings")
+    valid = r.scan_reading_lines(spark, sf001, out=out).count()
+    report = spark.read.parquet(os.path.join(out, "report")).first()
+    total = spark.read.parquet(os.path.join(sf001, "reading_lines.parquet")).count()
+    assert report["lines"] == total and report["skipped"] == total - valid > 0

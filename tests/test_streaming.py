@@ -1,4 +1,4 @@
-"""Streams fed in two rounds against one checkpoint equal the batch jobs: a restart loses and
+"""Streams fed in two parts against one checkpoint equal the batch jobs: a restart loses and
 repeats nothing."""
 
 import glob
