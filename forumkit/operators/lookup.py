@@ -14,6 +14,8 @@ from forumkit.operators.users import latest_user_versions
 from forumkit.session import reliable_checkpoint
 
 DEFAULT_BROADCAST_BUDGET = 256 * 1024 * 1024
+# Session setting that overrides the budget, in bytes.
+BUDGET_CONF = "forumkit.lookup.broadcastBudgetBytes"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -31,7 +33,7 @@ def author_lookup(spark: SparkSession, comments: DataFrame, users: DataFrame,
     author's current version prefixed ``u_``.  ``keep_unknown`` keeps comments whose author has
     no profile, with null user columns."""
     if budget_bytes is None:
-        budget_bytes = DEFAULT_BROADCAST_BUDGET
+        budget_bytes = int(spark.conf.get(BUDGET_CONF, str(DEFAULT_BROADCAST_BUDGET)))
     versions = reliable_checkpoint(spark, latest_user_versions(users))
     u = prefixed(versions, "u_")
     if estimated_bytes(versions) <= budget_bytes:

@@ -3,7 +3,7 @@ top-k and last-access years."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, functions as F
+from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 from forumkit.functions import HISTORICAL_STATE_CODES, dump_instant, state_label, strict_int
 from forumkit.functions.states import NULL_OR_EMPTY, UNKNOWN
@@ -98,7 +98,6 @@ def top_reputation_users(users: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _single_window_desc(col: str):
-    from pyspark.sql import Window
     # Applied only to a table of at most k rows.
     return Window.orderBy(F.col(col).desc())
 
