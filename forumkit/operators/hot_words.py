@@ -39,11 +39,16 @@ def token_column(text_col: str, spaced: bool) -> Column:
     return cleaned_hot_word_tokens(text_col) if spaced else hot_word_tokens(text_col)
 
 
+# Largest filter, in bits (8 MiB): the bitmap is attached to every task.  A longer word list
+# than this size serves at the requested rate gets a higher false-positive rate instead.
+MAX_BLOOM_BITS = 64 * 1024 * 1024
+
+
 def bloom_parameters(expected_items: int, fpp: float) -> tuple[int, int]:
     """(bits, hashes) for ``expected_items`` at false-positive rate ``fpp``; bits are a
-    multiple of 64."""
+    multiple of 64, at most ``MAX_BLOOM_BITS``."""
     n = max(1, expected_items)
-    bits = math.ceil(-n * math.log(fpp) / (math.log(2) ** 2) / 64) * 64
+    bits = min(MAX_BLOOM_BITS, math.ceil(-n * math.log(fpp) / (math.log(2) ** 2) / 64) * 64)
     hashes = max(1, round(bits / n * math.log(2)))
     return bits, hashes
 

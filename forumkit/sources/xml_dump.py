@@ -75,8 +75,10 @@ def logical_lines(physical: DataFrame) -> DataFrame:
     splits = splits.withColumn("_carried", F.last(
         F.when(last_start.isNotNull(), F.struct(F.col("block").alias("b"), last_start.alias("p"))),
         True).over(earlier)).select("file", "block", "_offset", "_carried")
-    # One row per split of the input: bounded by the input size over the split size.
-    lines = rel.join(F.broadcast(splits), ["file", "block"])
+    # One row per split of the input, so it grows with the input; the join strategy is left to
+    # the measured size (broadcast while small).  The lines are already partitioned by
+    # (file, block) from the window, so a shuffle join moves only this table.
+    lines = rel.join(splits, ["file", "block"])
     local_key = F.when(F.col("_offset") == 0, F.col("_k0")).otherwise(F.col("_k1"))
     key = F.coalesce(F.when(local_key.isNotNull(),
                             F.struct(F.col("block").alias("b"), local_key.alias("p"))),
