@@ -59,7 +59,9 @@ def _users_unmatched(u: DataFrame, c: DataFrame, comments: DataFrame, order: lis
 
 
 def _comments_unmatched(u: DataFrame, c: DataFrame, users: DataFrame, order: list[str]) -> DataFrame:
-    ids = u.select("u_id").distinct()
+    # No distinct on the user ids: an anti join only tests existence, and a shuffle read
+    # straight under the join lets adaptive execution split a hot author's partition.
+    ids = u.select("u_id")
     orphans = c.join(ids, c["c_user_id"] == ids["u_id"], "left_anti")
     return orphans.select(*_null_side(users, "u_"), *c.columns).select(*order)
 
@@ -99,6 +101,6 @@ def users_without_comments(users: DataFrame, comments: DataFrame) -> DataFrame:
 
 def comments_without_known_user(users: DataFrame, comments: DataFrame) -> DataFrame:
     """Comment rows (copies kept) whose non-null user_id names no user."""
-    ids = users.select(F.col("id").alias("_uid")).distinct()
+    ids = users.select(F.col("id").alias("_uid"))
     return (comments.where(F.col("user_id").isNotNull())
             .join(ids, F.col("user_id") == ids["_uid"], "left_anti"))
