@@ -15,10 +15,15 @@ def users_by_last_access(users: DataFrame) -> DataFrame:
 def range_sorted(users: DataFrame, partitions: int, key: str = "last_access_date") -> DataFrame:
     """Rows with a non-null ``key``, range-partitioned into ``partitions`` tasks so that part
     files in name order concatenate to the global order (key, id).  Text keys compare by code
-    point, so invalid dates are kept and sort as text; repeated rows are kept."""
-    return (users.where(F.col(key).isNotNull())
-            .repartitionByRange(partitions, key, "id")
-            .sortWithinPartitions(key, "id"))
+    point, so invalid dates are kept and sort as text; repeated rows are kept.
+
+    A row-unique tie-breaker (stable across task retries, since the scan order is) ends the
+    sort key, so even a huge group of identical copies spreads over several tasks.
+    """
+    tie = F.monotonically_increasing_id().alias("_tie")
+    return (users.where(F.col(key).isNotNull()).select("*", tie)
+            .repartitionByRange(partitions, key, "id", "_tie")
+            .sortWithinPartitions(key, "id", "_tie").drop("_tie"))
 
 
 def year_buckets(users: DataFrame, buckets: int = 4) -> DataFrame:
@@ -30,15 +35,16 @@ def year_buckets(users: DataFrame, buckets: int = 4) -> DataFrame:
 
 
 def bucket_layout(bucketed: DataFrame, partitions: int) -> DataFrame:
-    """Identical rows collapsed and laid out by (bucket, id, remaining columns).
+    """Identical rows collapsed, then laid out by (bucket, id, remaining columns).
 
-    One range shuffle on all columns: identical rows meet in one task, so the de-duplication
-    that follows needs no second shuffle, and each task holds a contiguous sorted stretch of one
-    bucket.  A bucket's files in name order are its sorted rows, and no single task has to hold
-    a whole bucket.
+    The de-duplication runs first so that its partial aggregate folds copies in every map task
+    before anything moves: a group of copies, however large, crosses the shuffle as at most one
+    row per task.  The range layout that follows gives each task a contiguous sorted stretch of
+    one bucket, so a bucket's files in name order are its sorted rows and no single task has to
+    hold a whole bucket.
     """
     cols = ["bucket"] + [c for c in bucketed.columns if c != "bucket"]
-    return (bucketed.repartitionByRange(partitions, *cols).distinct()
+    return (bucketed.distinct().repartitionByRange(partitions, *cols)
             .sortWithinPartitions(*cols).select(*bucketed.columns))
 
 

@@ -94,3 +94,24 @@ def test_reading_scan_reports_skipped_lines(spark, sf001, scratch):
     report = spark.read.parquet(os.path.join(out, "report")).first()
     total = spark.read.parquet(os.path.join(sf001, "reading_lines.parquet")).count()
     assert report["lines"] == total and report["skipped"] == total - valid > 0
+
+
+def test_copies_of_one_row_spread_over_sorted_files(spark, sf001, scratch):
+    from forumkit.operators.ordering import range_sorted
+    from forumkit.plans._common import users
+    base = users(spark, sf001).where(F.col("last_access_date").isNotNull())
+    n = base.count()
+    # Made up for the test: one user row copied until the copies are a third of all rows.
+    one = base.orderBy("id").limit(1)
+    copies = one.select("*", F.explode(F.array_repeat(F.lit(0), n // 2)).alias("_k")).drop("_k")
+    out = os.path.join(scratch, "copies")
+    range_sorted(base.unionByName(copies), 10).write.parquet(out)
+    hot_id = one.first()["id"]
+    files = sorted(glob.glob(os.path.join(out, "part-*.parquet")))
+    holding = [f for f in files if hot_id in pq.read_table(f, columns=["id"]).column("id").to_pylist()]
+    assert len(holding) >= 2
+    keys = []
+    for f in files:
+        t = pq.read_table(f, columns=["last_access_date", "id"])
+        keys += list(zip(t.column("last_access_date").to_pylist(), t.column("id").to_pylist()))
+    assert keys == sorted(keys, key=lambda k: (k[0].encode("utf-8"), k[1]))
