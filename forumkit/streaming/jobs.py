@@ -33,7 +33,8 @@ def read_post_line_stream(spark: SparkSession, source: str,
 
 def _run_update(aggregated: DataFrame, table: UpdateLogTable, checkpoint: str, name: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        # The folder name carries the batch id, which readers see as the ``batch`` column.
+        table.write_batch(batch.sparkSession, batch, batch_id)
 
     query = (aggregated.writeStream.queryName(name).outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -48,13 +49,13 @@ def _run_append(selected: DataFrame, out: str, checkpoint: str, name: str) -> No
 
 
 def comment_activity_stream(spark: SparkSession, stream: DataFrame, table_path: str,
-                            checkpoint: str) -> DataFrame:
+                            checkpoint: str, snapshot_every: int = 50) -> DataFrame:
     """Per-user first, last and count of comments, kept as an updated table."""
     activity = (valid_comment_rows(stream).groupBy("user_id")
                 .agg(F.min("creation_date").alias("min_date"),
                      F.max("creation_date").alias("max_date"),
                      F.count(F.lit(1)).alias("comment_count")))
-    table = UpdateLogTable(table_path, ["user_id"])
+    table = UpdateLogTable(table_path, ["user_id"], snapshot_every)
     _run_update(activity, table, checkpoint, "comment_activity")
     return table.read(spark).select("user_id", "min_date", "max_date", "comment_count")
 

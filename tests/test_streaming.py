@@ -47,7 +47,19 @@ def test_activity_stream_survives_restart(spark, sf001, scratch, comment_source)
     st.comment_activity_stream(spark, st.read_comment_stream(spark, source, 1), table, cp)
     feed(files[2:], source)
     result = st.comment_activity_stream(spark, st.read_comment_stream(spark, source, 1), table, cp)
-    assert len(glob.glob(os.path.join(table, "batch=*"))) >= 4
+    assert len(glob.glob(os.path.join(table, "updates", "batch=*"))) >= 4
+    assert same(result, user_activity(comments(spark, sf001)))
+
+
+def test_activity_stream_snapshots_keep_reads_bounded(spark, sf001, scratch, comment_source):
+    files, source = comment_source
+    table, cp = os.path.join(scratch, "table"), os.path.join(scratch, "cp")
+    feed(files[:3], source)
+    st.comment_activity_stream(spark, st.read_comment_stream(spark, source, 1), table, cp, 2)
+    feed(files[3:], source)
+    result = st.comment_activity_stream(spark, st.read_comment_stream(spark, source, 1), table,
+                                        cp, 2)
+    assert glob.glob(os.path.join(table, "snapshots", "batch=2", "_SUCCESS"))
     assert same(result, user_activity(comments(spark, sf001)))
 
 
