@@ -1,6 +1,8 @@
 """Merges of a new batch into a stored table, each safe to repeat.
 
 * comments table: insert ids not stored yet, once; stored ids stay (copies are identical).
+  The table only grows, so a merge appends the new rows as a part of their own and reads
+  just the stored id column: its cost follows the batch, not the table.
 * current users: a batch row replaces the stored row when it is a newer version by the
   version order; new ids are inserted.
 * activity table: first, last and count are combined; the batch id is recorded so that the
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumkit.operators.activity import merge_activity, user_activity
 from forumkit.operators.users import latest_user_versions
-from forumkit.sinks.snapshots import SnapshotTable, batch_fingerprint
+from forumkit.sinks.snapshots import AppendTable, SnapshotTable, batch_fingerprint
 
 
 def merge_new_comments(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -52,9 +54,17 @@ def upsert(spark: SparkSession, table: SnapshotTable, batch: DataFrame, merge,
     return table.commit(rows, current + 1, ledger)
 
 
-def upsert_comments(spark, table: SnapshotTable, batch: DataFrame, batch_id=None) -> int:
-    return upsert(spark, table, batch, merge_new_comments,
-                  initial=lambda b: b.dropDuplicates(["id"]), batch_id=batch_id)
+def upsert_comments(spark, table: AppendTable, batch: DataFrame, batch_id=None) -> int | None:
+    """Append the batch's comments whose id is not stored yet, one row per id.  Returns the
+    new part, or None when the batch was merged before."""
+    batch_id = batch_id or batch_fingerprint(batch)
+    if table.has_batch(batch_id):
+        return None
+    stored = table.read()
+    fresh = batch.dropDuplicates(["id"])
+    if stored is not None:
+        fresh = fresh.join(stored.select("id"), "id", "left_anti").select(*batch.columns)
+    return table.append(fresh, batch_id)
 
 
 def upsert_users(spark, table: SnapshotTable, batch: DataFrame, batch_id=None) -> int:

@@ -2,7 +2,7 @@
 
 from forumkit.sinks.text import (delimited_lines, write_delimited_text, write_lines,
                                  write_raw_records)
-from forumkit.sinks.snapshots import SnapshotTable
+from forumkit.sinks.snapshots import AppendTable, SnapshotTable
 
 __all__ = ["delimited_lines", "write_delimited_text", "write_lines", "write_raw_records",
-           "SnapshotTable"]
+           "SnapshotTable", "AppendTable"]

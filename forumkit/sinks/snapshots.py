@@ -77,3 +77,60 @@ def batch_fingerprint(df: DataFrame) -> str:
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
     return f"{row['n']}-{row['h']}"
+
+
+PART_PREFIX = "part="
+
+
+class AppendTable:
+    """A stored table that only grows: each merge commits its new rows as ``part=<n>``.
+
+    A part becomes visible when Spark's committer finishes it (its ``_SUCCESS`` marker); an
+    attempt lost halfway leaves no rows and the next attempt rewrites the same part.  The ids
+    of merged batches are kept in ``_batches`` (ignored by table reads), so a batch merged
+    twice adds nothing.  A merge writes its own rows only, never the rows already stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
+
+    def parts(self) -> list[int]:
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(PART_PREFIX) and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(PART_PREFIX):]))
+        return sorted(found)
+
+    def read(self) -> DataFrame | None:
+        parts = self.parts()
+        if not parts:
+            return None
+        paths = [f"{self.path}/{PART_PREFIX}{p}" for p in parts]
+        return self.spark.read.parquet(*paths)
+
+    def has_batch(self, batch_id: str) -> bool:
+        fs, jvm = self._fs()
+        ledger = f"{self.path}/_batches"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(ledger)):
+            return False
+        return self.spark.read.parquet(ledger).where(F.col("batch_id") == batch_id) \
+            .limit(1).count() > 0
+
+    def append(self, rows: DataFrame, batch_id: str) -> int:
+        part = (self.parts() or [0])[-1] + 1
+        rows.write.mode("overwrite").parquet(f"{self.path}/{PART_PREFIX}{part}")
+        self.spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(part).alias("part")) \
+            .write.mode("append").parquet(f"{self.path}/_batches")
+        return part

@@ -11,7 +11,7 @@ from forumkit.operators.comments import dedup_comments
 from forumkit.operators.upserts import upsert_activity, upsert_comments, upsert_users
 from forumkit.operators.users import latest_user_versions
 from forumkit.plans._common import comments, users
-from forumkit.sinks.snapshots import SnapshotTable
+from forumkit.sinks.snapshots import AppendTable, SnapshotTable
 
 
 def same(a, b):
@@ -31,10 +31,12 @@ def test_activity_upsert_is_idempotent(spark, sf001, scratch):
 def test_comment_upsert_inserts_new_ids_once(spark, sf001, scratch):
     c = comments(spark, sf001)
     a, b = c.where(F.col("id") <= 7000), c.where(F.col("id") >= 5000)
-    table = SnapshotTable(spark, os.path.join(scratch, "comments"))
+    table = AppendTable(spark, os.path.join(scratch, "comments"))
     upsert_comments(spark, table, a)
     upsert_comments(spark, table, b)
+    assert upsert_comments(spark, table, b) is None
     upsert_comments(spark, table, b, batch_id="again")
+    assert table.parts() == [1, 2, 3]
     assert same(table.read(), dedup_comments(c))
 
 
