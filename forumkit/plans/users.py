@@ -3,13 +3,13 @@ reports, last-access years, global order and year buckets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from forumkit.functions import CORRECTED_STATE_CODES, HISTORICAL_STATE_CODES
+from forumkit.functions import (CORRECTED_STATE_CODES, HISTORICAL_STATE_CODES, state_label,
+                                strict_int)
 from forumkit.operators import ordering as order_ops
 from forumkit.operators import users as uo
 from forumkit.operators.activity import user_activity
-from forumkit.functions import state_label
 from forumkit.plans._common import (comments, sql_instant, sql_int, sql_user_versions, stored,
                                     users, write_table)
 from forumkit.session import run_dir
@@ -117,7 +117,6 @@ def ingest_users(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Current users with typed values, written; conversion failures are counted during the
     same pass and written to ``<out>/conversion_failures``."""
     out = out or run_dir(spark, "ingest_users")
-    from pyspark.sql import Observation
     versions = uo.latest_user_versions(users(spark, data_dir))
     failures = Observation("conversion_failures")
     typed = uo.typed_users(versions.observe(failures, *uo.conversion_failures(versions)))
@@ -209,7 +208,6 @@ def user_profile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions = uo.latest_user_versions(users(spark, data_dir))
     activity = user_activity(comments(spark, data_dir))
-    from forumkit.functions import strict_int
     joined = versions.join(activity, versions["id"] == activity["user_id"], "left")
     return joined.select(
         versions["id"].alias("user_id"), strict_int(versions["reputation"]).alias("reputation"),
