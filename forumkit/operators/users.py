@@ -29,13 +29,14 @@ def version_order(users: DataFrame, id_col: str = "id") -> list:
 def latest_user_versions(users: DataFrame, id_col: str = "id") -> DataFrame:
     """One row per user id: its current version, all columns unchanged.
 
-    A single grouped ``max`` over a struct whose leading fields are the ordering keys; the
-    partial aggregate runs before the shuffle, so repeated ids collapse map-side.
+    A single grouped ``max`` over a struct of the ordering keys, which together are every
+    column but the id, so each row is carried once; the partial aggregate runs before the
+    shuffle, so repeated ids collapse map-side.
     """
     cols = users.columns
-    ordered = F.struct(*version_order(users, id_col), *[F.col(c).alias("_v_" + c) for c in cols])
-    return (users.groupBy(id_col).agg(F.max(ordered).alias("_best"))
-            .select(*[F.col("_best._v_" + c).alias(c) for c in cols]))
+    best = users.groupBy(id_col).agg(F.max(F.struct(*version_order(users, id_col))).alias("_best"))
+    return best.select(*[F.col(id_col) if c == id_col else F.col("_best." + c).alias(c)
+                         for c in cols])
 
 
 def users_per_location(users: DataFrame) -> DataFrame:
