@@ -3,8 +3,9 @@
 A comment matches when one of its cleaned tokens equals a hot word exactly (case-sensitive);
 see ``forumkit.functions.text`` for the cleaning.  Null text never matches.
 
-The Bloom filter is a one-row table ``num_bits, num_hashes, bitmap``; ``bitmap`` is an array of
-``num_bits / 64`` longs.  Positions come from one 64-bit xxhash per token split into two 32-bit
+The Bloom filter is a one-row table ``num_bits, num_hashes, bitmap, spaced_words``; ``bitmap``
+is an array of ``num_bits / 64`` longs, and ``spaced_words`` says whether some word holds a space
+(then tokens must be fully cleaned before probing).  Positions come from one 64-bit xxhash per token split into two 32-bit
 halves (h1 + i * h2 mod m), so building and probing agree on any cluster.
 """
 
@@ -18,8 +19,8 @@ from forumkit.functions import hot_word_key, hot_word_tokens
 from forumkit.functions.text import IN_TOKEN_SPACE, cleaned_hot_word_tokens
 from forumkit.session import reliable_checkpoint
 
-# Largest word list that is attached to every task as one array.  The overlap test costs the
-# list's length per row, so longer lists are matched through a join instead.
+# Largest word list that is attached to every task as a hash set.  The set travels with every
+# task, so longer lists are matched through a join instead.
 MAX_LITERAL_WORDS = 2_000
 
 
