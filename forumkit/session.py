@@ -16,9 +16,32 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Target size of one task's input: small enough to sort and aggregate in executor memory
+# without heavy spilling, large enough to keep per-task overhead low.
+TASK_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, task_bytes: int = TASK_BYTES) -> dict:
+    """Settings sized to an input of ``input_bytes``: file splits of ``task_bytes`` and an
+    initial shuffle width of one partition per ``task_bytes`` of input, which adaptive
+    execution then coalesces toward its advisory size.  For 100 TB that is about 400,000
+    shuffle partitions of 256 MB before coalescing."""
+    partitions = max(8, -(-int(input_bytes) // task_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def build_session(app_name: str = "forumkit", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution and skew-join splitting on."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with adaptive execution and skew-join splitting on.
+
+    ``input_bytes`` (the size of the export to be read) sizes splits and shuffles with
+    ``scale_settings``; ``shuffle_partitions`` and ``extra`` override single settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -32,6 +55,8 @@ def build_session(app_name: str = "forumkit", master: str | None = None,
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if input_bytes:
+        settings.update(scale_settings(input_bytes))
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})

@@ -41,3 +41,10 @@ def test_run_folders_live_under_the_checkpoint_folder(spark):
     assert shared_dir(spark) == base.rstrip("/")
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first.startswith(base) and first != second
+
+
+def test_scale_settings_follow_input_size():
+    from forumkit.session import scale_settings
+    small, big = scale_settings(10), scale_settings(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
