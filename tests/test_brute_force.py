@@ -89,3 +89,19 @@ def test_bloom_filter_contains_every_hot_word(spark, data_dir):
     probe = words.withColumn("_bm", F.lit(row["bitmap"])).select(
         bloom_might_contain(F.xxhash64("k"), F.col("_bm"), row["num_bits"], row["num_hashes"]).alias("hit"))
     assert all(r["hit"] for r in probe.collect())
+
+
+def test_bloom_job_has_no_false_negatives_and_bounded_false_positives(spark, data_dir):
+    from collections import Counter as C
+    from pyspark.sql import functions as F
+    from forumkit.functions.text import cleaned_hot_word_tokens
+    from forumkit.plans._common import comments
+    chosen = C(map(tuple, h.hot_word_comments(spark, data_dir).collect()))
+    exact = C(map(tuple, h.hot_word_comments_exact(spark, data_dir).collect()))
+    assert not (exact - chosen)
+    extra = sum((chosen - exact).values())
+    exact_df = h.hot_word_comments_exact(spark, data_dir)
+    others = comments(spark, data_dir).where(F.col("text").isNotNull()).exceptAll(exact_df)
+    probes = others.select(F.size(F.array_remove(F.array_distinct(
+        cleaned_hot_word_tokens("text")), "")).alias("k")).agg(F.sum("k")).first()[0]
+    assert extra <= 0.012 * probes + 10
