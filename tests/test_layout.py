@@ -115,3 +115,9 @@ def test_copies_of_one_row_spread_over_sorted_files(spark, sf001, scratch):
         t = pq.read_table(f, columns=["last_access_date", "id"])
         keys += list(zip(t.column("last_access_date").to_pylist(), t.column("id").to_pylist()))
     assert keys == sorted(keys, key=lambda k: (k[0].encode("utf-8"), k[1]))
+
+
+def test_sorted_users_result_is_in_global_order(spark, sf001):
+    got = [(r["last_access_date"], r["id"]) for r in u.users_sorted_by_last_access(spark, sf001).collect()]
+    assert got == sorted(got, key=lambda k: (k[0].encode("utf-8"), k[1]))
+    assert [r for r in got if r[0] == ""] == got[:len([r for r in got if r[0] == ""])]
