@@ -45,12 +45,22 @@ def token_column(text_col: str, spaced: bool) -> Column:
 MAX_BLOOM_BITS = 64 * 1024 * 1024
 
 
-def bloom_parameters(expected_items: int, fpp: float) -> tuple[int, int]:
-    """(bits, hashes) for ``expected_items`` at false-positive rate ``fpp``; bits are a
-    multiple of 64, at most ``MAX_BLOOM_BITS``."""
+# Hash functions per probe.  The probe runs per token in an interpreted lambda, so its cost
+# follows the number of bit checks; sizing the bitmap for the target rate with three checks
+# instead of the optimal count (seven at 0.5%) takes about 16 bits per word instead of 11.
+MAX_HASHES = 3
+
+
+def bloom_parameters(expected_items: int, fpp: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
+    """(bits, hashes) for ``expected_items`` at false-positive rate ``fpp`` with at most
+    ``max_hashes`` hash functions; bits are a multiple of 64, at most ``MAX_BLOOM_BITS`` (past
+    that, the hash count is chosen for the capped size)."""
     n = max(1, expected_items)
-    bits = min(MAX_BLOOM_BITS, math.ceil(-n * math.log(fpp) / (math.log(2) ** 2) / 64) * 64)
-    hashes = max(1, round(bits / n * math.log(2)))
+    hashes = max(1, min(max_hashes, round(-math.log(fpp) / math.log(2))))
+    bits = math.ceil(-hashes * n / math.log(1 - fpp ** (1 / hashes)) / 64) * 64
+    if bits > MAX_BLOOM_BITS:
+        bits = MAX_BLOOM_BITS
+        hashes = max(1, round(bits / n * math.log(2)))
     return bits, hashes
 
 
