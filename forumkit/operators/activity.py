@@ -61,3 +61,15 @@ def top_commenters(activity: DataFrame, k: int = 10) -> DataFrame:
         (F.coalesce(F.sum("_users").over(above), F.lit(0)) + 1).cast("int").alias("count_rank"))
     return chosen.join(F.broadcast(ranks), "comment_count") \
         .select("user_id", "comment_count", "count_rank")
+
+
+def monthly_active_commenters(comments: DataFrame) -> DataFrame:
+    """Distinct commenting users per calendar month of valid comment dates.
+
+    (month, user) pairs are de-duplicated first, with partial aggregation folding a hot
+    author's rows map-side, and then counted per month.
+    """
+    pairs = (valid_comment_rows(comments)
+             .select(F.date_trunc("month", "creation_date").cast("date").alias("month"), "user_id")
+             .distinct())
+    return pairs.groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))

@@ -65,3 +65,26 @@ def comments_per_post(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return joined.select(per_post["id"].alias("post_id"), "post_type_id", "owner_user_id",
                          "listed_comment_count",
                          F.coalesce("comment_count", F.lit(0).cast("bigint")).alias("comment_count"))
+
+
+def answer_latency(posts: DataFrame) -> DataFrame:
+    """Per question (post type 1 with a valid Id and creation date): when it was asked, its
+    first answer's time, the number of answers, and the seconds until the first answer.
+
+    Answers (type 2, valid date, a parent id) are aggregated per question before the join, so a
+    question with many answers moves as one row; unanswered questions get nulls and 0.
+    """
+    dated = posts.where(F.col("id").isNotNull() & F.col("creation_date").isNotNull())
+    questions = (dated.where(F.col("post_type_id") == 1).groupBy("id")
+                 .agg(F.min("creation_date").alias("asked_at")))
+    answers = (dated.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull())
+               .select("parent_id", "id", "creation_date").distinct()
+               .groupBy("parent_id")
+               .agg(F.min("creation_date").alias("first_answer_at"),
+                    F.count(F.lit(1)).alias("answer_count")))
+    joined = questions.join(answers, questions["id"] == answers["parent_id"], "left")
+    latency = (F.unix_micros(F.col("first_answer_at").cast("timestamp"))
+               - F.unix_micros(F.col("asked_at").cast("timestamp"))) / 1_000_000
+    return joined.select(F.col("id").alias("question_id"), "asked_at", "first_answer_at",
+                         F.coalesce("answer_count", F.lit(0).cast("bigint")).alias("answer_count"),
+                         latency.alias("latency_seconds"))

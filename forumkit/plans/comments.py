@@ -164,3 +164,15 @@ def ingest_comments(spark: SparkSession, data_dir: str, out: str | None = None)
     write_table(quarantine, f"{out}/quarantine")
     write_table(clean, f"{out}/comments")
     return spark.read.parquet(f"{out}/comments")
+
+
+MONTHLY_ACTIVE_COMMENTERS_SQL = f"""
+SELECT CAST(date_trunc('month', {sql_instant('creation_date')}) AS DATE) AS month,
+       count(DISTINCT user_id) AS active_users
+FROM forum_comments WHERE {_VALID} GROUP BY 1
+"""
+
+
+def monthly_active_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct commenting users per calendar month, for growth reports."""
+    return act.monthly_active_commenters(comments(spark, data_dir))
