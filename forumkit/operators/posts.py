@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from forumkit.functions import attr_names, attr_value, attr_values, dump_instant, is_row_line
-from forumkit.functions import strict_int, strict_long
+from forumkit.functions import html_unescape, strict_int, strict_long
 
 # (attribute, column, conversion) of the posts export.
 POST_FIELDS = [
@@ -88,3 +88,15 @@ def answer_latency(posts: DataFrame) -> DataFrame:
     return joined.select(F.col("id").alias("question_id"), "asked_at", "first_answer_at",
                          F.coalesce("answer_count", F.lit(0).cast("bigint")).alias("answer_count"),
                          latency.alias("latency_seconds"))
+
+
+def tag_question_counts(posts: DataFrame) -> DataFrame:
+    """Distinct questions (type 1, valid Id) carrying each tag.  The Tags attribute is decoded
+    once and read as a sequence of ``<tag>`` names; (question, tag) pairs are de-duplicated
+    before counting, with partial aggregation folding a popular tag map-side."""
+    tags = F.regexp_extract_all(html_unescape(F.col("tags")), F.lit("<([^>]*)>"), 1)
+    pairs = (posts.where((F.col("post_type_id") == 1) & F.col("id").isNotNull()
+                         & F.col("tags").isNotNull())
+             .select("id", F.explode(F.array_distinct(tags)).alias("tag"))
+             .where(F.col("tag") != "").distinct())
+    return pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("question_count"))
