@@ -83,8 +83,8 @@ def answer_latency(posts: DataFrame) -> DataFrame:
                .agg(F.min("creation_date").alias("first_answer_at"),
                     F.count(F.lit(1)).alias("answer_count")))
     joined = questions.join(answers, questions["id"] == answers["parent_id"], "left")
-    latency = (F.unix_micros(F.col("first_answer_at").cast("timestamp"))
-               - F.unix_micros(F.col("asked_at").cast("timestamp"))) / 1_000_000
+    # Both instants are zone-free, so the difference is taken without any time zone.
+    latency = F.timestamp_diff("MICROSECOND", F.col("asked_at"), F.col("first_answer_at")) / 1_000_000
     return joined.select(F.col("id").alias("question_id"), "asked_at", "first_answer_at",
                          F.coalesce("answer_count", F.lit(0).cast("bigint")).alias("answer_count"),
                          latency.alias("latency_seconds"))

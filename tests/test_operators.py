@@ -202,3 +202,20 @@ def test_year_buckets_and_range_sort(spark):
     assert {k: sorted(v) for k, v in buckets.items()} == {0: [1, 3], 1: [2], 2: [4], 3: [6]}
     order = [r["id"] for r in od.range_sorted(users_df(spark), 3).collect()]
     assert order == [3, 6, 1, 2, 4, 5]
+
+
+def test_answer_latency_ignores_the_session_time_zone(spark):
+    from forumkit.operators.posts import answer_latency, typed_posts
+    # Made-up posts: an answer two hours after a question asked across a daylight-saving switch.
+    lines = lines_df(spark, [
+        '  <row Id="1" PostTypeId="1" CreationDate="2015-03-08T01:30:00.000" />',
+        '  <row Id="2" PostTypeId="2" ParentId="1" CreationDate="2015-03-08T03:30:00.000" />',
+        '  <row Id="3" PostTypeId="1" CreationDate="2015-03-09T00:00:00.000" />'])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {r["question_id"]: (r["answer_count"], r["latency_seconds"])
+               for r in answer_latency(typed_posts(lines)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == {1: (1, 7200.0), 3: (0, None)}
