@@ -70,6 +70,6 @@ def monthly_active_commenters(comments: DataFrame) -> DataFrame:
     author's rows map-side, and then counted per month.
     """
     pairs = (valid_comment_rows(comments)
-             .select(F.date_trunc("month", "creation_date").cast("date").alias("month"), "user_id")
+             .select(F.trunc(F.col("creation_date").cast("date"), "month").alias("month"), "user_id")
              .distinct())
     return pairs.groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))

@@ -48,3 +48,20 @@ def test_scale_settings_follow_input_size():
     small, big = scale_settings(10), scale_settings(100 * 1024 ** 4)
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+
+
+def test_date_jobs_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from forumkit.plans import comments as c
+    from forumkit.plans import posts as p
+    from forumkit.plans import users as u
+    old = spark.conf.get("spark.sql.session.timeZone")
+    for job in (c.activity_report_lines, c.avg_comment_length_by_hour, c.monthly_active_commenters,
+                u.access_year_user_counts, p.answer_latency):
+        results = []
+        for tz in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            try:
+                results.append(Counter(map(str, job(spark, sf001).collect())))
+            finally:
+                spark.conf.set("spark.sql.session.timeZone", old)
+        assert results[0] == results[1], job.__name__
