@@ -1,6 +1,7 @@
 """Run a named job from the command line and store its result.
 
     python -m forumkit JOB DATA_DIR OUT [--format parquet|text|csv] [--mode errorifexists]
+    python -m forumkit import-dumps OUT_DIR [--users FILES] [--comments FILES] [--posts FILES]
 
 ``DATA_DIR`` holds the export tables; ``OUT`` receives the job's result.  Text output writes one
 tab-separated line per row.  Jobs that also keep their own artefacts (stored tables, reports,
@@ -16,6 +17,7 @@ import sys
 from forumkit.plans import comments, hot_words, joins, posts, readings, streams, users
 from forumkit.session import build_session
 from forumkit.sinks.text import write_delimited_text
+from forumkit.sources.xml_tables import write_export_tables
 
 JOB_MODULES = (comments, hot_words, joins, posts, readings, streams, users)
 
@@ -47,7 +49,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="errorifexists",
                         choices=["errorifexists", "overwrite", "append", "ignore"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--users", nargs="*", help="users dump files, for import-dumps")
+    parser.add_argument("--comments", nargs="*", help="comments dump files, for import-dumps")
+    parser.add_argument("--posts", nargs="*", help="posts dump files, for import-dumps")
     args = parser.parse_args(argv)
+    if args.job == "import-dumps":
+        if not args.data_dir:
+            parser.error("give the folder to write the export tables to")
+        spark = build_session(app_name="forumkit-import", master=args.master)
+        write_export_tables(spark, args.data_dir, args.users, args.comments, args.posts, args.mode)
+        return 0
     registry = jobs()
     if args.job == "list":
         print("\n".join(sorted(registry)))

@@ -121,3 +121,33 @@ def test_sorted_users_result_is_in_global_order(spark, sf001):
     got = [(r["last_access_date"], r["id"]) for r in u.users_sorted_by_last_access(spark, sf001).collect()]
     assert got == sorted(got, key=lambda k: (k[0].encode("utf-8"), k[1]))
     assert [r for r in got if r[0] == ""] == got[:len([r for r in got if r[0] == ""])]
+
+
+def _dump_lines(rows, attributes, root):
+    lines = ['﻿<?xml version="1.0" encoding="utf-8"?>', f"<{root}>"]
+    for r in rows:
+        attrs = " ".join(f'{a}="{r[c]}"' for a, c, _ in attributes if r[c] is not None)
+        lines.append(f"  <row {attrs} />")
+    lines.append(f"</{root}>")
+    return lines
+
+
+def test_users_and_comments_dumps_read_as_export_tables(spark, sf001, scratch):
+    from collections import Counter
+    from forumkit.sources.xml_tables import (COMMENT_ATTRIBUTES, USER_ATTRIBUTES,
+                                             write_export_tables)
+    out = os.path.join(scratch, "tables")
+    paths = {}
+    for name, attributes, root in (("forum_users", USER_ATTRIBUTES, "users"),
+                                   ("forum_comments", COMMENT_ATTRIBUTES, "comments")):
+        rows = pq.read_table(os.path.join(sf001, f"{name}.parquet")).to_pylist()
+        path = os.path.join(scratch, f"{root}.xml")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(_dump_lines(rows, attributes, root)) + "\n")
+        paths[name] = path
+    write_export_tables(spark, out, users_paths=paths["forum_users"],
+                        comments_paths=paths["forum_comments"])
+    for name in ("forum_users", "forum_comments"):
+        back = Counter(map(tuple, spark.read.parquet(os.path.join(out, f"{name}.parquet")).collect()))
+        original = Counter(map(tuple, spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).collect()))
+        assert back == original, name
