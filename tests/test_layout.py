@@ -151,3 +151,21 @@ def test_users_and_comments_dumps_read_as_export_tables(spark, sf001, scratch):
         back = Counter(map(tuple, spark.read.parquet(os.path.join(out, f"{name}.parquet")).collect()))
         original = Counter(map(tuple, spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).collect()))
         assert back == original, name
+
+
+def test_empty_dump_and_crlf_dump_with_bom(spark, scratch):
+    from forumkit.sources.xml_dump import read_xml_dump_text, scan_xml_rows
+    from forumkit.sources.xml_tables import users_from_dump
+    empty = os.path.join(scratch, "empty.xml")
+    open(empty, "w").close()
+    assert scan_xml_rows(read_xml_dump_text(spark, empty), keep=()).count() == 0
+    crlf = os.path.join(scratch, "crlf.xml")
+    # Made-up users dump written with a byte-order mark and Windows line endings.
+    with open(crlf, "wb") as f:
+        f.write('﻿<?xml version="1.0" encoding="utf-8"?>\r\n<users>\r\n'
+                '  <row Id="7" Reputation="12" Location="Boise, ID" />\r\n</users>\r\n'.encode("utf-8"))
+    rows = scan_xml_rows(read_xml_dump_text(spark, crlf), keep=()).collect()
+    assert len(rows) == 1 and rows[0]["raw"].endswith("\r")
+    assert rows[0]["attrs"] == {"Id": "7", "Reputation": "12", "Location": "Boise, ID"}
+    user = users_from_dump(read_xml_dump_text(spark, crlf)).first()
+    assert (user["id"], user["reputation"], user["location"]) == (7, "12", "Boise, ID")
