@@ -4,6 +4,8 @@ checkpoint folder."""
 import os
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from forumkit.operators import bucketed as bk
@@ -65,3 +67,24 @@ def test_date_jobs_do_not_depend_on_the_session_time_zone(spark, sf001):
             finally:
                 spark.conf.set("spark.sql.session.timeZone", old)
         assert results[0] == results[1], job.__name__
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_stated_laws(spark, dataset):
+    from forumkit.functions import dump_instant
+    from forumkit.plans import comments as cp
+    from forumkit.plans import users as up
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), dataset)
+    activity = cp.comment_activity(spark, d)
+    assert activity.where(F.col("min_date") > F.col("max_date")).count() == 0
+    assert activity.where(F.col("comment_count") < 1).count() == 0
+    qualifying = comments(spark, d).where(F.col("user_id").isNotNull()
+                                          & dump_instant("creation_date").isNotNull()).count()
+    assert activity.agg(F.sum("comment_count")).first()[0] == qualifying
+    n_users = users(spark, d).count()
+    assert up.users_per_state(spark, d).agg(F.sum("user_count")).first()[0] == n_users
+    assert up.users_per_state_corrected_codes(spark, d).agg(F.sum("user_count")).first()[0] == n_users
+    distinct_ids = users(spark, d).select("id").distinct().count()
+    assert up.latest_user_versions(spark, d).count() == distinct_ids
+    assert cp.comment_dedup(spark, d).count() == comments(spark, d).select("id").distinct().count()
