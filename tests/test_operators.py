@@ -219,3 +219,15 @@ def test_answer_latency_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == {1: (1, 7200.0), 3: (0, None)}
+
+
+def test_bucketed_joins_on_fixtures_match_shuffle_joins(spark, scratch):
+    from forumkit.operators import bucketed as bk
+    users, comments = users_df(spark), comments_df(spark).where(F.col("user_id").isNotNull())
+    u_name, c_name = bk.unique_table_name("fx_users"), bk.unique_table_name("fx_comments")
+    bk.write_bucketed(jo.prefixed(users, "u_"), u_name, f"{scratch}/{u_name}", "u_id", 4)
+    bk.write_bucketed(jo.prefixed(comments, "c_"), c_name, f"{scratch}/{c_name}", "c_user_id", 4)
+    for how, expected in (("inner", 4), ("full", 10)):
+        hot = bk.hot_keys(spark, c_name, "c_user_id", 4)
+        joined = bk.bucketed_join(spark.table(u_name), spark.table(c_name), "u_id", "c_user_id", how, hot)
+        assert joined.count() == expected
