@@ -231,3 +231,12 @@ def test_bucketed_joins_on_fixtures_match_shuffle_joins(spark, scratch):
         hot = bk.hot_keys(spark, c_name, "c_user_id", 4)
         joined = bk.bucketed_join(spark.table(u_name), spark.table(c_name), "u_id", "c_user_id", how, hot)
         assert joined.count() == expected
+
+
+def test_link_written_with_numeric_references_is_found(spark):
+    # Made-up post whose link spells a letter as a numeric character reference.
+    lines = lines_df(spark, [
+        '  <row Id="7" PostTypeId="2" Body="&lt;a href=&quot;http://en.&#119;ikipedia.org/wiki/X&quot;&gt;" />',
+        '  <row Id="8" PostTypeId="2" Body="&lt;a href=&quot;http://example.org/x&quot;&gt;" />'])
+    got = {(r["post_id"], r["url"]) for r in lk.links_per_post(lines, PREFIX).collect()}
+    assert got == {(7, PREFIX + "/wiki/x")}
