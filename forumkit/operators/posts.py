@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from forumkit.functions import attr_names, attr_value, attr_values, dump_instant, is_row_line
 from forumkit.functions import html_unescape, strict_int, strict_long
@@ -100,3 +100,30 @@ def tag_question_counts(posts: DataFrame) -> DataFrame:
              .select("id", F.explode(F.array_distinct(tags)).alias("tag"))
              .where(F.col("tag") != "").distinct())
     return pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("question_count"))
+
+
+def top_answerers(posts: DataFrame, versions: DataFrame, k: int = 10) -> DataFrame:
+    """Answer owners ranked by the total score of their answers (rank = 1 + owners with a
+    strictly greater total), rank k or better, ties included, with their current profile.
+
+    Answers are those of type 2 with a valid Id, owner and score, each answer once.  Totals are
+    aggregated per owner before anything else; the k-th greatest total is the threshold and the
+    ranks come from the at most k distinct totals above it, so no window runs over the owners.
+    """
+    answers = (posts.where((F.col("post_type_id") == 2) & F.col("id").isNotNull()
+                           & F.col("owner_user_id").isNotNull() & F.col("score").isNotNull())
+               .select("id", "owner_user_id", "score").dropDuplicates(["id"]))
+    totals = answers.groupBy("owner_user_id").agg(
+        F.sum("score").cast("bigint").alias("answer_score"), F.count(F.lit(1)).alias("answer_count"))
+    threshold = totals.orderBy(F.col("answer_score").desc()).limit(k).agg(F.min("answer_score")).scalar()
+    chosen = totals.where(F.col("answer_score") >= threshold)
+    per_total = chosen.groupBy("answer_score").agg(F.count(F.lit(1)).alias("_owners"))
+    # At most k rows: one per distinct total at or above the threshold.
+    above = Window.orderBy(F.col("answer_score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_total.select("answer_score", (F.coalesce(F.sum("_owners").over(above), F.lit(0)) + 1)
+                             .cast("int").alias("score_rank"))
+    ranked = chosen.join(F.broadcast(ranks), "answer_score")
+    profile = versions.select(F.col("id").alias("owner_user_id"), "display_name", "reputation")
+    return ranked.join(profile, "owner_user_id", "left").select(
+        F.col("owner_user_id").alias("user_id"), "display_name", "reputation", "answer_score",
+        "answer_count", "score_rank")
