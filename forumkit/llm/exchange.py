@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes of one chunk, and text bytes whose hashes meet in one task.
-CHUNK_BYTES = 8 << 20
-RANGE_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
+RANGE_BYTES = 8 << 20
 BITS = 48
 SHARED = "chunk long, keys binary, counts binary"
 

@@ -64,10 +64,14 @@ def run_bytes(text: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple
     padded = np.concatenate((text, np.zeros(RUN_BYTES, np.uint8)))
     body = np.lib.stride_tricks.sliding_window_view(padded, RUN_BYTES)[starts]
     body[np.arange(RUN_BYTES) >= (counts + LENGTH - 1)[:, None]] = 0
+    return body, run_names(body, counts)
+
+
+def run_names(body: np.ndarray, counts: np.ndarray) -> np.ndarray:
     name = counts.astype(np.uint64)
     for column in body.view("<u8").T:
         name = mix(name * STEP + column)
-    return body, name
+    return name
 
 
 def first_owners(body: np.ndarray, counts: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -130,7 +134,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 some = counts_of(own, shared, often) > 1
                 body, name = run_bytes(text, starts[some], counts[some])
                 found.append((own[some], counts[some], body, name, np.full(len(name), doc)))
-        out = {"counts": [], "body": [], "name": [], "doc": []}
+        out = {"counts": [], "body": [], "doc": []}
         places = []
         if found:
             own, counts, body, name, doc = map(np.concatenate, zip(*found, strict=True))
@@ -141,17 +145,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             for place in np.unique(at):
                 mine = order[at == place]
                 places.append(place)
-                for column, values in zip(out, (counts.astype(np.uint8), body, name, doc), strict=True):
+                for column, values in zip(out, (counts.astype(np.uint8), body, doc), strict=True):
                     out[column].append(values[mine])
+        out = _blobs(out)
+        out["body"] = pa.array([pa.compress(b.as_buffer(), "zstd", asbytes=True) for b in out["body"]], pa.binary())
         return pa.table({"range": pa.array(places, pa.int32()),
-                         "chunk": pa.array([key[0].as_py()] * len(places), pa.int64()), **_blobs(out)})
+                         "chunk": pa.array([key[0].as_py()] * len(places), pa.int64()), **out})
 
     def resolve(rows: pa.Table) -> pa.Table:
         """For each run, which documents have its strings first: stretches of equal owners."""
         sizes = [len(b.as_py()) for b in rows["counts"]]
         counts = _joined(rows, "counts", "u1").astype(np.int64)
-        owners = first_owners(_joined(rows, "body", "u1").reshape(-1, RUN_BYTES), counts, _joined(rows, "doc", "i8"))
-        name, ends = _joined(rows, "name", "u8"), np.cumsum(sizes)
+        body = np.concatenate([np.frombuffer(pa.decompress(b.as_buffer(), n * RUN_BYTES, "zstd"), np.uint8)
+                               for b, n in zip(rows["body"], sizes, strict=True)]).reshape(-1, RUN_BYTES)
+        owners = first_owners(body, counts, _joined(rows, "doc", "i8"))
+        name, ends = run_names(body, counts), np.cumsum(sizes)
         edge = np.ones(owners.shape, bool)
         edge[:, 1:] = owners[:, 1:] != owners[:, :-1]
         edge &= np.arange(RUN) < counts[:, None]
@@ -195,7 +203,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     dealt = chunks.groupBy("chunk")
     sent = dealt.cogroup(shared_keys(chunks, ranges, keys).groupBy("chunk")).applyInArrow(
-        send, "range int, chunk long, counts binary, body binary, name binary, doc binary")
+        send, "range int, chunk long, counts binary, body binary, doc binary")
     owners = sent.groupBy("range").applyInArrow(
         resolve, "chunk long, name binary, low binary, high binary, owner binary")
     return dealt.cogroup(owners.groupBy("chunk")).applyInArrow(
