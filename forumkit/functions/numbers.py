@@ -4,7 +4,7 @@ from pyspark.sql import Column, functions as F
 
 from forumkit.functions._col import as_col
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strict_int(c, type_name: str = "int") -> Column:

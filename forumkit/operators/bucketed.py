@@ -24,6 +24,15 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
     return table
 
 
+# Rows that one bucket should hold, and so one task of a later join.
+BUCKET_ROWS = 1_000_000
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for a table of this size, 16 at least."""
+    return max(16, -(-df.count() // BUCKET_ROWS))
+
+
 def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -38,7 +47,7 @@ def hot_keys(spark: SparkSession, table: str, key: str, buckets: int) -> list:
     The count per key needs no shuffle, because the table is bucketed on the key; at most
     ``buckets`` keys can qualify, so the list is small.
     """
-    counts = spark.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.table(table).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return [r[0] for r in counts.where(F.col("n") * buckets > total).select(key).collect()]
 
@@ -59,8 +68,9 @@ def bucketed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
             hot = None
     if not hot:
         return left.hint("merge").join(right, left[left_key] == right[right_key], how)
-    left_cold = left.where(~F.col(left_key).isin(hot))
-    right_cold = right.where(~F.col(right_key).isin(hot))
+    # A null key is never hot; it must stay for outer joins.
+    left_cold = left.where(F.col(left_key).isNull() | ~F.col(left_key).isin(hot))
+    right_cold = right.where(F.col(right_key).isNull() | ~F.col(right_key).isin(hot))
     cold = left_cold.hint("merge").join(right_cold, left_cold[left_key] == right_cold[right_key], how)
     # Hot keys come from the right side, so every left row of a hot key has a match.
     right_hot = right.where(F.col(right_key).isin(hot))

@@ -170,16 +170,14 @@ def hot_word_frequencies(spark: SparkSession, comments: DataFrame, hot_words: Da
                          text_col: str = "text") -> DataFrame:
     """Comment rows (copies counted) holding each hot word as a cleaned token.
 
-    Only matching rows are exploded into their distinct tokens, and the tokens meet the word
-    list (at most ``MAX_LITERAL_WORDS`` rows, checked) in a broadcast join.
+    Only matching rows are exploded into their distinct tokens, which are counted before they meet
+    the word list, so a list of any length will do.
     """
     keys = distinct_word_keys(hot_words)
-    bounded_word_list(keys, MAX_LITERAL_WORDS)
     tokens = token_column(text_col, has_spaced_words(hot_words))
     matches = exact_select(spark, comments, hot_words, text_col)
     exploded = matches.select(F.explode(F.array_distinct(tokens)).alias("key"))
-    return (exploded.join(F.broadcast(keys), "key").groupBy("key")
-            .agg(F.count(F.lit(1)).alias("comment_count"))
+    return (exploded.groupBy("key").agg(F.count(F.lit(1)).alias("comment_count")).join(keys, "key")
             .select(F.replace(F.col("key"), F.lit(IN_TOKEN_SPACE), F.lit(" ")).alias("word"),
                     "comment_count"))
 

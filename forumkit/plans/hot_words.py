@@ -36,12 +36,12 @@ def hot_word_comments(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or run_dir(spark, "hot_word_comments")
     write_table(hw.bloom_build(spark, hot_words(spark, data_dir), fpp), f"{out}/bloom")
     bloom = spark.read.parquet(f"{out}/bloom")
-    write_table(hw.bloom_select(comments(spark, data_dir, spread=True), bloom), f"{out}/selected")
+    write_table(hw.bloom_select(comments(spark, data_dir), bloom), f"{out}/selected")
     return spark.read.parquet(f"{out}/selected")
 
 
 def hot_word_comments_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hw.exact_select(spark, comments(spark, data_dir, spread=True), hot_words(spark, data_dir))
+    return hw.exact_select(spark, comments(spark, data_dir), hot_words(spark, data_dir))
 
 
 def hot_word_hits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ WHERE t IN (SELECT word FROM hot_words) GROUP BY t
 
 def hot_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments holding each hot word, to tune the word list."""
-    return hw.hot_word_frequencies(spark, comments(spark, data_dir, spread=True),
+    return hw.hot_word_frequencies(spark, comments(spark, data_dir),
                                    hot_words(spark, data_dir))

@@ -120,10 +120,11 @@ def scan_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_merge_join(spark: SparkSession, data_dir: str, how: str = "inner",
-                     buckets: int = 16, base: str | None = None) -> DataFrame:
+                     buckets: int | None = None, base: str | None = None) -> DataFrame:
     """Both files of the keyed export laid out as tables bucketed and sorted by key, then
     merged with no shuffle in the join."""
     base = base or run_dir(spark, "keyed_tables")
+    buckets = buckets or bk.bucket_count(keyed_lines(spark, data_dir))
     left, right = bk.store_keyed_sides(spark, _keyed(spark, data_dir), base, buckets)
     return bk.keyed_merge_join(spark, left, right, how, buckets)
 
@@ -136,12 +137,13 @@ def keyed_merge_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_merge_join(spark, data_dir, "full")
 
 
-def bucketed_user_comment_join(spark: SparkSession, data_dir: str, buckets: int = 16,
+def bucketed_user_comment_join(spark: SparkSession, data_dir: str, buckets: int | None = None,
                                base: str | None = None) -> DataFrame:
     """Users bucketed by id and comments by user_id, same bucket count, then joined with no
     shuffle; the rows equal the inner join's.  Authors who alone outweigh a bucket (the
     moderation bot) are joined against a replicated copy of their user rows instead."""
     base = base or run_dir(spark, "bucketed_user_comment")
+    buckets = buckets or bk.bucket_count(comments(spark, data_dir))
     u_name, c_name = bk.unique_table_name("users_by_id"), bk.unique_table_name("comments_by_user")
     bk.write_bucketed(jo.prefixed(users(spark, data_dir), "u_"), u_name, f"{base}/{u_name}",
                       "u_id", buckets)

@@ -24,6 +24,9 @@ _CORRECTED_SQL = ", ".join(f"'{c}'" for c in CORRECTED_STATE_CODES)
 _SQL_WHITE_SPACE = ("[\\x{9}-\\x{d}\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
                     "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
 
+# Users that one task sorts and writes in the year-bucket layout.
+ROWS_PER_PARTITION = 1_000_000
+
 
 def _sql_state(col: str, codes_sql: str) -> str:
     # First upper-cased token equal to a code; tokens are split at single white-space characters.
@@ -129,15 +132,11 @@ def ingest_users(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def users_per_location(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Counts per exact location, written as tab-separated text (rerun replaces) and read back.
-    The count is the text after the last tab, so locations holding tabs read back intact."""
-    out = out or run_dir(spark, "users_per_location")
-    text_sink.write_delimited_text(uo.users_per_location(users(spark, data_dir)), out,
-                                   mode="overwrite")
-    lines = read_lines(spark, out)
-    return lines.select(
-        F.regexp_extract("line", r"^([\s\S]*)\t([0-9]+)$", 1).alias("location"),
-        F.regexp_extract("line", r"^([\s\S]*)\t([0-9]+)$", 2).cast("bigint").alias("user_count"))
+    """Counts per exact location, also written as tab-separated text (rerun replaces). The result
+    comes from a stored table, as a location may hold tabs and line breaks."""
+    counts = stored(spark, uo.users_per_location(users(spark, data_dir)), "location_counts")
+    text_sink.write_delimited_text(counts, out or run_dir(spark, "users_per_location"), mode="overwrite")
+    return counts
 
 
 def write_delimited_text(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -188,10 +187,11 @@ def users_sorted_by_last_access(spark: SparkSession, data_dir: str, out: str | N
 
 
 def users_by_access_year_buckets(spark: SparkSession, data_dir: str, out: str | None = None,
-                                 buckets: int = 4, partitions: int = 8) -> DataFrame:
+                                 buckets: int = 4, partitions: int | None = None) -> DataFrame:
     """De-duplicated users in folders ``bucket=N`` by last-access year mod 4, rows sorted by
     id then the other columns within each bucket."""
     out = out or run_dir(spark, "users_by_year_bucket")
+    partitions = partitions or max(8, users(spark, data_dir).count() // ROWS_PER_PARTITION)
     laid_out = order_ops.bucket_layout(order_ops.year_buckets(users(spark, data_dir), buckets),
                                        partitions)
     laid_out.write.mode("overwrite").partitionBy("bucket").parquet(out)

@@ -7,7 +7,7 @@ def parse_activity_report(lines: DataFrame, line_col: str = "line") -> DataFrame
     """``raw, comment_count`` for each line whose last space-separated token is decimal digits;
     other lines are skipped."""
     token = F.substring_index(F.col(line_col), " ", -1)
-    return (lines.where(token.rlike(r"^[0-9]+$"))
+    return (lines.where(token.rlike(r"^[0-9]+\z"))
             .select(F.col(line_col).alias("raw"), token.try_cast("bigint").alias("comment_count"))
             .where(F.col("comment_count").isNotNull()))
 

@@ -33,7 +33,7 @@ def hot_comments(spark, sf001):
     # Made up for the test: every third comment is reassigned to user 1, so one author holds
     # a third of all rows.  The scan is spread over several map tasks, as a large input is:
     # a hot partition is split along map outputs.
-    c = comments(spark, sf001, spread=True).where(F.col("user_id").isNotNull())
+    c = comments(spark, sf001).repartition(8).where(F.col("user_id").isNotNull())
     return c.withColumn("user_id", F.when(F.col("id") % 3 == 0, F.lit(1).cast("bigint"))
                         .otherwise(F.col("user_id")))
 
