@@ -8,7 +8,7 @@ from forumkit.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one task sums at a time.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def word_count(text: Column) -> Column:
