@@ -14,12 +14,12 @@ import argparse
 import inspect
 import sys
 
-from forumkit.plans import comments, hot_words, joins, posts, readings, streams, users
+from forumkit.plans import comments, discussions, hot_words, joins, posts, readings, streams, users
 from forumkit.session import build_session
 from forumkit.sinks.text import write_delimited_text
 from forumkit.sources.xml_tables import write_export_tables
 
-JOB_MODULES = (comments, hot_words, joins, posts, readings, streams, users)
+JOB_MODULES = (comments, discussions, hot_words, joins, posts, readings, streams, users)
 
 
 def jobs() -> dict:
@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="errorifexists",
                         choices=["errorifexists", "overwrite", "append", "ignore"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--state", help="folder where a streaming job keeps its progress, to go on from there")
+    parser.add_argument("--max-files", type=int, help="files that a streaming job reads per batch")
     parser.add_argument("--users", nargs="*", help="users dump files, for import-dumps")
     parser.add_argument("--comments", nargs="*", help="comments dump files, for import-dumps")
     parser.add_argument("--posts", nargs="*", help="posts dump files, for import-dumps")
@@ -66,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.data_dir or not args.out:
         parser.error("give a known job, a data folder and an output path")
     spark = build_session(app_name=f"forumkit-{args.job}", master=args.master)
-    result = registry[args.job](spark, args.data_dir)
+    options = {"state": args.state, "max_files": args.max_files}
+    result = registry[args.job](spark, args.data_dir, **{k: v for k, v in options.items() if v})
     if args.format == "text":
         write_delimited_text(result, args.out, mode=args.mode)
     elif args.format == "csv":

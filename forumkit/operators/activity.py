@@ -73,3 +73,21 @@ def monthly_active_commenters(comments: DataFrame) -> DataFrame:
              .select(F.trunc(F.col("creation_date").cast("date"), "month").alias("month"), "user_id")
              .distinct())
     return pairs.groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))
+
+
+def commenter_retention(comments: DataFrame) -> DataFrame:
+    """For the users who began commenting in each month, how many commented in each month after.
+
+    Comments are first reduced to distinct (user, month) pairs, so the window over a user holds
+    one row per month.
+    """
+    month = F.trunc(F.col("creation_date").cast("date"), "month")
+    pairs = valid_comment_rows(comments).select("user_id", month.alias("month")).distinct()
+    began = pairs.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    later = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    active = (began.groupBy("cohort_month", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # In their first month all users of a cohort are active.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_later", size.alias("cohort_size"), "active_users",
+                         (F.col("active_users") / size).alias("retention"))

@@ -36,3 +36,19 @@ def length_rows(comments: DataFrame) -> DataFrame:
     instant = dump_instant("creation_date")
     return (comments.where(F.col("text").isNotNull() & instant.isNotNull())
             .select(F.hour(instant).alias("hour"), utf16_length("text").alias("length")))
+
+
+def anonymized_comments(comments: DataFrame, secret: str) -> DataFrame:
+    """One row per comment without ids and names: ``post_id, score, text, comment_date, author``.
+
+    ``author`` is a keyed hash of the user id, which nobody can work out without ``secret``. Rows
+    stand in the order of another keyed hash, which tells neither id nor time.
+    """
+    def keyed(use: str, column: str):
+        inner = F.sha2(F.concat_ws("|", F.lit(secret), F.lit(use), F.col(column).cast("string")), 256)
+        return F.when(F.col(column).isNotNull(), F.sha2(F.concat(F.lit(secret), inner), 256))
+
+    return (dedup_comments(comments)
+            .select("post_id", "score", "text", dump_instant("creation_date").cast("date").alias("comment_date"),
+                    keyed("author", "user_id").alias("author"), keyed("order", "id").alias("_place"))
+            .repartition("_place").sortWithinPartitions("_place").drop("_place"))

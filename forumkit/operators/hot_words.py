@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forumkit.functions import hot_word_key, hot_word_tokens
 from forumkit.functions.text import IN_TOKEN_SPACE, cleaned_hot_word_tokens
-from forumkit.session import reliable_checkpoint
 
 # Largest word list that is attached to every task as a hash set.  The set travels with every
 # task, so longer lists are matched through a join instead.
@@ -41,7 +40,7 @@ def token_column(text_col: str, spaced: bool) -> Column:
 
 
 # Largest filter, in bits (8 MiB): the bitmap is attached to every task.  A longer word list
-# than this size serves at the requested rate gets a higher false-positive rate instead.
+# than this size serves at the requested rate needs ``bloom_select``'s exact check as well.
 MAX_BLOOM_BITS = 64 * 1024 * 1024
 
 
@@ -149,7 +148,8 @@ def word_set_match(tokens: Column, words: list[str]) -> Column:
 
 def exact_select(spark: SparkSession, comments: DataFrame, hot_words: DataFrame,
                  text_col: str = "text", max_literal_words: int = MAX_LITERAL_WORDS) -> DataFrame:
-    """Comments with a cleaned token equal to a hot word; no false positives.
+    """Comments with a cleaned token equal to a hot word; no false positives.  Rows that share
+    an ``id`` are copies.
 
     A word list of bounded size (counted first) is attached to every task as a hash set and
     each token is looked up in it.  A larger list is matched with a join of exploded distinct
@@ -160,10 +160,9 @@ def exact_select(spark: SparkSession, comments: DataFrame, hot_words: DataFrame,
     tokens = token_column(text_col, has_spaced_words(hot_words))
     if n <= max_literal_words:
         return comments.where(word_set_match(tokens, bounded_word_list(keys, max_literal_words)))
-    tagged = reliable_checkpoint(spark, comments.withColumn("_row", F.monotonically_increasing_id()))
-    hits = (tagged.select("_row", F.explode(F.array_distinct(tokens)).alias("key"))
-            .join(keys, "key").select("_row").distinct())
-    return tagged.join(hits, "_row", "left_semi").drop("_row")
+    hits = (comments.select("id", F.explode(F.array_distinct(tokens)).alias("key"))
+            .join(keys, "key").select("id").distinct())
+    return comments.join(hits, "id", "left_semi")
 
 
 def hot_word_frequencies(spark: SparkSession, comments: DataFrame, hot_words: DataFrame,

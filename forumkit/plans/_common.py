@@ -32,6 +32,10 @@ def hot_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hot_words")
 
 
+def votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forum_votes")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

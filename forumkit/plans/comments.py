@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumkit.operators import activity as act
@@ -176,3 +178,27 @@ FROM forum_comments WHERE {_VALID} GROUP BY 1
 def monthly_active_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct commenting users per calendar month, for growth reports."""
     return act.monthly_active_commenters(comments(spark, data_dir))
+
+
+COMMENTER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', {sql_instant('creation_date')}) AS DATE) AS month
+           FROM forum_comments WHERE {_VALID}),
+     c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM m),
+     s AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, cohort_size,
+       count(*) AS active_users, count(*) / cohort_size AS retention
+FROM c JOIN s USING (cohort_month) GROUP BY 1, 2, 3
+"""
+
+
+def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who began in each month still comment later."""
+    return act.commenter_retention(comments(spark, data_dir))
+
+
+def anonymized_comments(spark: SparkSession, data_dir: str, secret: str | None = None,
+                        out: str | None = None) -> DataFrame:
+    """A copy of the comments to share, written to ``out``. Without a ``secret`` every run draws its
+    own, so its pseudonyms match no other copy's."""
+    shared = com.anonymized_comments(comments(spark, data_dir), secret or secrets.token_hex(32))
+    return stored(spark, shared, "anonymized_comments", path=out)

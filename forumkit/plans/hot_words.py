@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumkit.operators import hot_words as hw
 from forumkit.plans._common import comments, hot_words, stored, write_table
@@ -36,10 +36,20 @@ def hot_word_comments(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or run_dir(spark, "hot_word_comments")
     write_table(hw.bloom_build(spark, hot_words(spark, data_dir), fpp), f"{out}/bloom")
     bloom = spark.read.parquet(f"{out}/bloom")
-    write_table(hw.bloom_select(comments(spark, data_dir), bloom), f"{out}/selected")
+    # A filter of the largest size may be too small for its words to keep the rate.
+    full = bloom.where(F.col("num_bits") >= hw.MAX_BLOOM_BITS).count() > 0
+    selected = hw.bloom_select(comments(spark, data_dir), bloom,
+                               verify_words=hot_words(spark, data_dir) if full else None)
+    write_table(selected, f"{out}/selected")
     return spark.read.parquet(f"{out}/selected")
 
 
+def hot_word_comments_stored_filter(spark: SparkSession, data_dir: str, bloom_path: str) -> DataFrame:
+    """Comments selected through a filter that ``hot_word_bloom_build`` stored; the word list is
+    not read. A missing filter is an error."""
+    return hw.bloom_select(comments(spark, data_dir), spark.read.parquet(bloom_path))
+
+
 def hot_word_comments_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return hw.exact_select(spark, comments(spark, data_dir), hot_words(spark, data_dir))
 

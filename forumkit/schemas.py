@@ -9,6 +9,8 @@ POST_DUMP_LINES = "line_no BIGINT, line STRING"
 READING_LINES = "line_no BIGINT, line STRING"
 KEYED_LINES = "line_no BIGINT, file STRING, line STRING"
 HOT_WORDS = "word STRING"
+VOTES = ("id BIGINT, post_id BIGINT, vote_type_id INT, creation_date STRING, user_id BIGINT, "
+         "bounty_amount INT")
 
 TABLES = {
     "forum_users": USERS,
@@ -17,6 +19,7 @@ TABLES = {
     "reading_lines": READING_LINES,
     "keyed_lines": KEYED_LINES,
     "hot_words": HOT_WORDS,
+    "forum_votes": VOTES,
 }
 
 USER_COLUMNS = [c.split()[0] for c in USERS.split(", ")]

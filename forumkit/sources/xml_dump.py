@@ -4,10 +4,9 @@ Spark's own XML source is not used: it decodes entities, trims values and does n
 large file across tasks, while a line-oriented read splits any uncompressed file.
 
 A record's attribute value may hold a raw newline, so one record can span several physical
-lines of a file.  ``read_xml_dump_text`` rebuilds the logical lines: a physical line continues
-the previous one while that one ends inside an open quoted value, which is decided by the
-parity of the quote characters read so far in the file.  A line ends a record only outside
-quotes, so the rebuilt lines are exactly the lines as exported.
+lines of a file.  ``read_xml_dump_text`` rebuilds the logical lines: while a record holds an odd
+number of quotes, the next physical line belongs to it, unless that line begins with '<', which
+a value can't hold.  So a record cut off inside a value harms no other.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -44,58 +43,61 @@ def physical_lines(spark: SparkSession, paths) -> DataFrame:
                     F.monotonically_increasing_id().alias("pos"), "value"))
 
 
+# Physical lines whose broken records are put together at a time.
+SLICE_LINES = 4096
+
+
 def logical_lines(physical: DataFrame) -> DataFrame:
     """Join physical lines that lie inside one quoted value: ``file, start_block, start_pos,
     line``, where (file, start_block, start_pos) orders the logical lines.
 
-    Work is parallel over the file's splits.  Within a split, the running quote parity is
-    known relative to the split's start; a table with one row per split supplies the parity at
-    each split's start and the record left open by earlier splits, so a record crossing a split
-    boundary is still rebuilt.  Lines of one-line records, nearly all of them, pass through;
-    only lines of multi-line records are regrouped.
+    Lines that begin with '<' and leave no value open pass straight through.  The others are
+    gathered by slices of ``SLICE_LINES`` lines; a gap in their positions shows where a complete
+    line stood between them.  A table with one row per slice tells each slice which record the
+    slices before it left open, so a record may cross slices and file splits.
     """
-    odd = ((F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))) % 2)
-    in_split = Window.partitionBy("file", "block").orderBy("pos")
-    upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    rel = physical.select("file", "block", "pos", "value", odd.alias("_q"))
-    rel = rel.withColumn("_rb", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2)
-    # Last line at or before this one that starts a record, under either parity at the
-    # split's start.
-    rel = rel.withColumn("_k0", F.last(F.when(F.col("_rb") == 0, F.col("pos")), True).over(upto)) \
-             .withColumn("_k1", F.last(F.when(F.col("_rb") == 1, F.col("pos")), True).over(upto))
-    splits = rel.groupBy("file", "block").agg(
-        (F.sum("_q") % 2).alias("_total"),
-        F.max(F.when(F.col("_rb") == 0, F.col("pos"))).alias("_last0"),
-        F.max(F.when(F.col("_rb") == 1, F.col("pos"))).alias("_last1"))
-    in_file = Window.partitionBy("file").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)) % 2)
-    last_start = F.when(F.col("_offset") == 0, F.col("_last0")).otherwise(F.col("_last1"))
-    splits = splits.withColumn("_carried", F.last(
-        F.when(last_start.isNotNull(), F.struct(F.col("block").alias("b"), last_start.alias("p"))),
-        True).over(earlier)).select("file", "block", "_offset", "_carried")
-    # One row per split of the input, so it grows with the input; the join strategy is left to
-    # the measured size (broadcast while small).  The lines are already partitioned by
-    # (file, block) from the window, so a shuffle join moves only this table.
-    lines = rel.join(splits, ["file", "block"])
-    local_key = F.when(F.col("_offset") == 0, F.col("_k0")).otherwise(F.col("_k1"))
-    key = F.coalesce(F.when(local_key.isNotNull(),
-                            F.struct(F.col("block").alias("b"), local_key.alias("p"))),
-                     F.col("_carried"))
-    starts = F.col("_rb") == F.col("_offset")
-    closed_after = ((F.col("_rb") + F.col("_q")) % 2) == F.col("_offset")
-    lines = lines.select("file", "block", "pos", "value", key.alias("_key"),
-                         (starts & closed_after).alias("_single"))
-    singles = lines.where("_single").select(
-        "file", F.col("block").alias("start_block"), F.col("pos").alias("start_pos"),
-        F.col("value").alias("line"))
-    parts = lines.where(~F.col("_single")).groupBy("file", "_key").agg(
-        F.array_sort(F.collect_list(F.struct("block", "pos", "value"))).alias("_parts"))
-    joined = parts.select(
-        "file", F.col("_key.b").alias("start_block"), F.col("_key.p").alias("start_pos"),
-        F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("line"))
-    return singles.unionByName(joined)
+    value = F.col("value")
+    odd = (F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))) % 2 == 1
+    opens = is_row_line(value) & odd
+    complete = value.rlike(r"^\s*<") & ~opens
+    whole = physical.where(complete).select(
+        "file", F.col("block").alias("start_block"), F.col("pos").alias("start_pos"), F.col("value").alias("line"))
+
+    keys = ["file", "block", "slice"]
+    place = F.struct("block", "pos")
+    nowhere = F.lit(None).cast("bigint")
+    nowhere = F.struct(nowhere.alias("block"), nowhere.alias("pos"))
+    piece = F.struct("pos", "value", odd.alias("odd"), opens.alias("opens"))
+    slices = (physical.withColumn("slice", F.floor(F.col("pos") / SLICE_LINES)).groupBy(*keys)
+              .agg(F.min("pos").alias("first"), F.max("pos").alias("last"),
+                   F.collect_list(F.when(~complete, piece)).alias("pieces")))
+    pieces = slices.select(*keys, "first", "last", F.explode_outer("pieces").alias("piece")).select(
+        *keys, "first", "last", "piece.*")
+    in_slice = Window.partitionBy(*keys).orderBy("pos")
+    follows = F.coalesce(F.lag("pos").over(in_slice) == F.col("pos") - 1, F.col("pos") == F.col("first"))
+    pieces = pieces.withColumn("_follows", follows).withColumn("_open", F.last(
+        F.when(F.col("opens"), place).when(~F.col("_follows"), nowhere),
+        True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    # What a slice leaves open: nothing if it ends in a complete line, null if all of it only
+    # goes on with what came before.
+    left = pieces.groupBy(*keys).agg(
+        F.when(F.max("pos") == F.max("last"), F.max_by("_open", "pos")).otherwise(nowhere).alias("_left"))
+    earlier = Window.partitionBy("file").orderBy("block", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = left.select(*keys, F.last("_left", True).over(earlier).alias("_carried"))
+    record = F.coalesce("_open", "_carried")
+    broken = (pieces.where(F.col("pos").isNotNull()).join(carried, keys)
+              .withColumn("_record", F.when(record["pos"].isNotNull(), record).otherwise(place))
+              .groupBy("file", "_record")
+              .agg(F.array_sort(F.collect_list(F.struct("block", "pos", "value", "odd"))).alias("parts")))
+    # The next odd line closes the value; lines after it stand for themselves.
+    closing = F.array_position(F.transform(F.slice("parts", F.lit(2), F.size("parts")), lambda p: p["odd"]), True)
+    end = F.when(closing == 0, F.size("parts")).otherwise(closing + 1).cast("int")
+    line = F.array_join(F.transform(F.slice("parts", F.lit(1), end), lambda p: p["value"]), "\n")
+    rest = F.transform(F.slice("parts", end + 1, F.size("parts")), lambda p: F.struct(
+        p["block"].alias("start_block"), p["pos"].alias("start_pos"), p["value"].alias("line")))
+    joined = F.struct(F.col("_record.block").alias("start_block"), F.col("_record.pos").alias("start_pos"),
+                      line.alias("line"))
+    return whole.unionByName(broken.select("file", F.inline(F.concat(F.array(joined), rest))))
 
 
 def read_xml_dump_text(spark: SparkSession, paths) -> DataFrame:

@@ -11,8 +11,8 @@ from forumkit.streaming.log_table import UpdateLogTable
 from forumkit.streaming.jobs import (comment_activity_stream, distinct_commenter_stream,
                                      hot_word_comment_stream, hourly_length_stream,
                                      read_comment_stream, read_post_line_stream,
-                                     wiki_link_index_stream)
+                                     unanswered_question_stream, wiki_link_index_stream)
 
 __all__ = ["UpdateLogTable", "comment_activity_stream", "distinct_commenter_stream",
            "hot_word_comment_stream", "hourly_length_stream", "read_comment_stream",
-           "read_post_line_stream", "wiki_link_index_stream"]
+           "read_post_line_stream", "unanswered_question_stream", "wiki_link_index_stream"]

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forumkit import schemas
 from forumkit.operators.comments import length_rows, valid_comment_rows
-from forumkit.operators.hot_words import (MAX_LITERAL_WORDS, bounded_word_list,
-                                          distinct_word_keys, has_spaced_words, token_column,
-                                          word_set_match)
+from forumkit.operators.hot_words import exact_select
 from forumkit.operators.links import link_index_from_pairs, links_per_post
+from forumkit.operators.posts import typed_posts
 from forumkit.streaming.log_table import UpdateLogTable
 
 
@@ -84,14 +83,17 @@ def hot_word_comment_stream(spark: SparkSession, stream: DataFrame, hot_words: D
                             out: str, checkpoint: str) -> DataFrame:
     """Incoming comments with a cleaned token equal to a hot word, appended unchanged.
 
-    The word list is a bounded side table (at most ``MAX_LITERAL_WORDS``) attached to every
-    task as a hash set.
+    Every micro-batch is matched like a table, so the word list may have any length, and writes a
+    folder of its own, which a replay after a stop replaces.
     """
-    words = bounded_word_list(distinct_word_keys(hot_words), MAX_LITERAL_WORDS)
-    tokens = token_column("text", has_spaced_words(hot_words))
-    selected = stream.where(word_set_match(tokens, words))
-    _run_append(selected, out, checkpoint, "hot_word_comments")
-    return spark.read.parquet(out)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        exact_select(batch.sparkSession, batch, hot_words).select(*batch.columns).write.mode(
+            "overwrite").parquet(f"{out}/batch={batch_id}")
+
+    query = (stream.writeStream.queryName("hot_word_comments").foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(out).drop("batch")
 
 
 def wiki_link_index_stream(spark: SparkSession, stream: DataFrame, table_path: str,
@@ -102,3 +104,19 @@ def wiki_link_index_stream(spark: SparkSession, stream: DataFrame, table_path: s
     table = UpdateLogTable(table_path, ["url", "post_id"])
     _run_update(pairs, table, checkpoint, "wiki_link_index")
     return link_index_from_pairs(table.read(spark))
+
+
+def unanswered_question_stream(spark: SparkSession, stream: DataFrame, table_path: str,
+                               checkpoint: str) -> DataFrame:
+    """Questions that no answer names yet. State and table hold one row per question id that a
+    question or an answer has named, so an answer may come long before its question."""
+    posts = typed_posts(stream)
+    question = F.when(F.col("post_type_id") == 1, F.col("id")).when(F.col("post_type_id") == 2, F.col("parent_id"))
+    asked = F.when(F.col("post_type_id") == 1, F.struct("line_no", "creation_date", "title"))
+    named = (posts.withColumn("question_id", question).where(F.col("question_id").isNotNull())
+             .groupBy("question_id").agg(F.max(asked).alias("asked"),
+                                         F.bool_or(F.col("post_type_id") == 2).alias("answered")))
+    table = UpdateLogTable(table_path, ["question_id"])
+    _run_update(named, table, checkpoint, "unanswered_questions")
+    return (table.read(spark).where(F.col("asked").isNotNull() & ~F.col("answered"))
+            .select("question_id", "asked.creation_date", "asked.title"))

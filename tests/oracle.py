@@ -9,9 +9,10 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["forum_users", "forum_comments", "post_dump_lines", "reading_lines", "keyed_lines",
-          "hot_words"]
+          "hot_words", "forum_votes"]
 
 
 def duck(data_dir: str):
@@ -34,6 +35,8 @@ def norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, Row):  # DuckDB returns a struct as a dict
+        return norm(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
