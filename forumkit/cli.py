@@ -2,6 +2,7 @@
 
     python -m forumkit JOB DATA_DIR OUT [--format parquet|text|csv] [--mode errorifexists]
     python -m forumkit import-dumps OUT_DIR [--users FILES] [--comments FILES] [--posts FILES]
+                                    [--readings FILES] [--words FILES] [--keyed NAME=FILE ...]
 
 ``DATA_DIR`` holds the export tables; ``OUT`` receives the job's result.  Text output writes one
 tab-separated line per row.  Jobs that also keep their own artefacts (stored tables, reports,
@@ -15,6 +16,7 @@ import inspect
 import sys
 
 from forumkit.plans import comments, discussions, hot_words, joins, posts, readings, streams, users
+from forumkit.plans.text_files import write_text_tables
 from forumkit.session import build_session
 from forumkit.sinks.text import write_delimited_text
 from forumkit.sources.xml_tables import write_export_tables
@@ -54,12 +56,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--users", nargs="*", help="users dump files, for import-dumps")
     parser.add_argument("--comments", nargs="*", help="comments dump files, for import-dumps")
     parser.add_argument("--posts", nargs="*", help="posts dump files, for import-dumps")
+    parser.add_argument("--readings", nargs="*", help="readings CSV files, for import-dumps")
+    parser.add_argument("--words", nargs="*", help="word lists, one word per line, for import-dumps")
+    parser.add_argument("--keyed", nargs="*", default=[], metavar="NAME=FILE",
+                        help="key-value text files named users and comments, for import-dumps")
     args = parser.parse_args(argv)
     if args.job == "import-dumps":
         if not args.data_dir:
             parser.error("give the folder to write the export tables to")
         spark = build_session(app_name="forumkit-import", master=args.master)
         write_export_tables(spark, args.data_dir, args.users, args.comments, args.posts, args.mode)
+        write_text_tables(spark, args.data_dir, args.readings, args.words,
+                          dict(item.split("=", 1) for item in args.keyed), args.mode)
         return 0
     registry = jobs()
     if args.job == "list":

@@ -12,14 +12,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from forumkit.operators.lookup import estimated_bytes
+
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
-                   mode: str = "errorifexists") -> str:
+                   mode: str = "errorifexists", hot: list | None = None) -> str:
     """Store ``df`` at ``path`` as table ``table`` bucketed and sorted by ``key``.
 
-    One shuffle on ``key`` gives each task whole buckets, so every bucket is one sorted file.
+    One shuffle gives each task one bucket, so every bucket is one sorted file. Rows of the keys in
+    ``hot`` (see ``hot_keys``) are dealt over ``buckets`` further tasks instead, which write files
+    of their own into the same buckets; readers of other keys skip those by their statistics.
     """
-    (df.repartition(buckets, key).write.mode(mode).format("parquet")
+    place = F.pmod(F.hash(key), F.lit(buckets))
+    if hot:
+        place = F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(*df.columns), F.lit(buckets)) + buckets).otherwise(place)
+    (df.repartitionById(2 * buckets if hot else buckets, place.cast("int")).write.mode(mode).format("parquet")
      .bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table))
     return table
 
@@ -37,19 +44,17 @@ def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-# Most rows of the small side that may be replicated for the hot keys of the big side.
-MAX_REPLICATED_HOT_ROWS = 1_000_000
+# Bytes of the small side that may be replicated for the hot keys of the big side.
+MAX_REPLICATED_BYTES = 256 * 1024 * 1024
+# Parts of a hot key when its small side is too large to replicate whole.
+HOT_PARTS = 64
 
 
-def hot_keys(spark: SparkSession, table: str, key: str, buckets: int) -> list:
-    """Keys of a bucketed table holding more rows than an average bucket.
-
-    The count per key needs no shuffle, because the table is bucketed on the key; at most
-    ``buckets`` keys can qualify, so the list is small.
-    """
-    counts = spark.table(table).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    return [r[0] for r in counts.where(F.col("n") * buckets > total).select(key).collect()]
+def hot_keys(df: DataFrame, key: str, buckets: int) -> list:
+    """Keys holding more rows than an average bucket; fewer than ``buckets`` can qualify."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = F.broadcast(df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("total")))
+    return [r[0] for r in counts.join(total, F.col("n") * buckets > F.col("total")).select(key).collect()]
 
 
 def bucketed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -59,13 +64,10 @@ def bucketed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
     Keys listed in ``hot`` (see ``hot_keys``) are split off: their right rows are streamed in
     parallel against a replicated copy of the matching left rows, so one key cannot make one
-    bucket a straggler.  All other keys are merged bucket by bucket with no Exchange.  ``how``
-    is ``inner`` or ``full``.
+    bucket a straggler. Left rows beyond ``MAX_REPLICATED_BYTES`` are shuffled to parts of the hot
+    keys instead. All other keys are merged bucket by bucket with no Exchange. ``how`` is
+    ``inner`` or ``full``.
     """
-    if hot:
-        left_hot = left.where(F.col(left_key).isin(hot))
-        if left_hot.count() > MAX_REPLICATED_HOT_ROWS:
-            hot = None
     if not hot:
         return left.hint("merge").join(right, left[left_key] == right[right_key], how)
     # A null key is never hot; it must stay for outer joins.
@@ -73,29 +75,30 @@ def bucketed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     right_cold = right.where(F.col(right_key).isNull() | ~F.col(right_key).isin(hot))
     cold = left_cold.hint("merge").join(right_cold, left_cold[left_key] == right_cold[right_key], how)
     # Hot keys come from the right side, so every left row of a hot key has a match.
-    right_hot = right.where(F.col(right_key).isin(hot))
-    hot_part = right_hot.join(F.broadcast(left_hot), right_hot[right_key] == left_hot[left_key],
-                              "inner" if how == "inner" else "left")
+    left_hot, right_hot = left.where(F.col(left_key).isin(hot)), right.where(F.col(right_key).isin(hot))
+    same = F.col(left_key) == F.col(right_key)
+    if estimated_bytes(left_hot) <= MAX_REPLICATED_BYTES:
+        left_hot = F.broadcast(left_hot)
+    else:
+        left_hot = left_hot.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))))
+        right_hot = right_hot.withColumn("_right_part", F.pmod(F.xxhash64(*right.columns), F.lit(HOT_PARTS)))
+        same = same & (F.col("_part") == F.col("_right_part"))
+    hot_part = right_hot.join(left_hot, same, "inner" if how == "inner" else "left")
     return cold.unionByName(hot_part.select(*cold.columns))
 
 
 def keyed_merge_join(spark: SparkSession, left_table: str, right_table: str,
-                     how: str = "inner", buckets: int | None = None) -> DataFrame:
+                     how: str = "inner", hot: list | None = None) -> DataFrame:
     """Join two keyed text tables (``key, value``) on key text; the key is not output.
-    With ``buckets`` given, hot keys of the right table are split off."""
+    Keys in ``hot`` are split off."""
     left = spark.table(left_table).select(F.col("key").alias("_lkey"), F.col("value").alias("left_value"))
     right = spark.table(right_table).select(F.col("key").alias("_rkey"), F.col("value").alias("right_value"))
-    hot = hot_keys(spark, right_table, "key", buckets) if buckets else None
     return bucketed_join(left, right, "_lkey", "_rkey", how, hot).select("left_value", "right_value")
 
 
-def store_keyed_sides(spark: SparkSession, keyed: DataFrame, base_path: str, buckets: int,
-                      left_file: str = "users", right_file: str = "comments") -> tuple[str, str]:
-    """Lay out the two files of a keyed export as bucketed tables; returns the table names."""
-    names = []
-    for side in (left_file, right_file):
-        name = unique_table_name(f"keyed_{side}")
-        write_bucketed(keyed.where(F.col("file") == side).select("key", "value"), name,
-                       f"{base_path}/{name}", "key", buckets)
-        names.append(name)
-    return names[0], names[1]
+def store_keyed_table(keyed: DataFrame, table: str, path: str, buckets: int,
+                      mode: str = "errorifexists") -> list:
+    """Store ``key, value`` rows as a table laid out by key; returns its hot keys."""
+    hot = hot_keys(keyed, "key", buckets)
+    write_bucketed(keyed.select("key", "value"), table, path, "key", buckets, mode, hot)
+    return hot

@@ -125,8 +125,11 @@ def keyed_merge_join(spark: SparkSession, data_dir: str, how: str = "inner",
     merged with no shuffle in the join."""
     base = base or run_dir(spark, "keyed_tables")
     buckets = buckets or bk.bucket_count(keyed_lines(spark, data_dir))
-    left, right = bk.store_keyed_sides(spark, _keyed(spark, data_dir), base, buckets)
-    return bk.keyed_merge_join(spark, left, right, how, buckets)
+    keyed, tables = _keyed(spark, data_dir), []
+    for file in ("users", "comments"):
+        tables.append(bk.unique_table_name(f"keyed_{file}"))
+        hot = bk.store_keyed_table(keyed.where(F.col("file") == file), tables[-1], f"{base}/{tables[-1]}", buckets)
+    return bk.keyed_merge_join(spark, *tables, how, hot)
 
 
 def keyed_merge_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +151,9 @@ def bucketed_user_comment_join(spark: SparkSession, data_dir: str, buckets: int
     bk.write_bucketed(jo.prefixed(users(spark, data_dir), "u_"), u_name, f"{base}/{u_name}",
                       "u_id", buckets)
     c = comments(spark, data_dir).where(F.col("user_id").isNotNull())
-    bk.write_bucketed(jo.prefixed(c, "c_"), c_name, f"{base}/{c_name}", "c_user_id", buckets)
-    hot = bk.hot_keys(spark, c_name, "c_user_id", buckets)
+    c = jo.prefixed(c, "c_")
+    hot = bk.hot_keys(c, "c_user_id", buckets)
+    bk.write_bucketed(c, c_name, f"{base}/{c_name}", "c_user_id", buckets, hot=hot)
     joined = bk.bucketed_join(spark.table(u_name), spark.table(c_name), "u_id", "c_user_id",
                               "inner", hot)
     return joined.select(*["u_" + x for x in USER_COLUMNS], *["c_" + x for x in COMMENT_COLUMNS])

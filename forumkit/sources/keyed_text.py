@@ -14,9 +14,8 @@ def split_keyed_lines(lines: DataFrame, line_col: str = "line", sep: str = "\t")
 
 
 def read_keyed_text(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
-    """Read key-value text files into ``key, value``."""
-    lines = spark.read.option("lineSep", "\n").text(paths).withColumnRenamed("value", "line")
-    return split_keyed_lines(lines, "line", sep)
+    """Read key-value text files into ``key, value``. A line ends at LF, CR LF or CR."""
+    return split_keyed_lines(spark.read.text(paths).withColumnRenamed("value", "line"), "line", sep)
 
 
 def _quote(sep: str) -> str:

@@ -28,6 +28,5 @@ def parse_reading_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_reading_csv(spark: SparkSession, paths) -> DataFrame:
-    """Read reading CSV files, skipping malformed lines."""
-    lines = spark.read.option("lineSep", "\n").text(paths).withColumnRenamed("value", "line")
-    return parse_reading_lines(lines)
+    """Read reading CSV files, skipping malformed lines. A line ends at LF, CR LF or CR."""
+    return parse_reading_lines(spark.read.text(paths).withColumnRenamed("value", "line"))

@@ -32,7 +32,7 @@ def test_three_inner_joins_agree_when_ids_are_unique(spark, sf001, scratch):
     bk.write_bucketed(jo.prefixed(u, "u_"), u_name, os.path.join(scratch, u_name), "u_id", 16)
     bk.write_bucketed(jo.prefixed(c.where(F.col("user_id").isNotNull()), "c_"), c_name,
                       os.path.join(scratch, c_name), "c_user_id", 16)
-    hot = bk.hot_keys(spark, c_name, "c_user_id", 16)
+    hot = bk.hot_keys(spark.table(c_name), "c_user_id", 16)
     bucketed = bk.bucketed_join(spark.table(u_name), spark.table(c_name), "u_id", "c_user_id",
                                 "inner", hot)
     assert rows(shuffle_join) == rows(lookup) == rows(bucketed)

@@ -228,11 +228,30 @@ def test_bucketed_joins_on_fixtures_match_shuffle_joins(spark, scratch):
     bk.write_bucketed(jo.prefixed(users, "u_"), u_name, f"{scratch}/{u_name}", "u_id", 4)
     bk.write_bucketed(jo.prefixed(comments, "c_"), c_name, f"{scratch}/{c_name}", "c_user_id", 4)
     for how, expected in (("inner", 4), ("full", 10)):
-        hot = bk.hot_keys(spark, c_name, "c_user_id", 4)
+        hot = bk.hot_keys(spark.table(c_name), "c_user_id", 4)
         joined = bk.bucketed_join(spark.table(u_name), spark.table(c_name), "u_id", "c_user_id", how, hot)
         assert joined.count() == expected
 
 
+@pytest.mark.parametrize("budget", [1 << 20, 0])
+def test_hot_key_is_written_by_several_tasks_and_joins_completely(spark, scratch, monkeypatch, budget):
+    from forumkit.operators import bucketed as bk
+    monkeypatch.setattr(bk, "MAX_REPLICATED_BYTES", budget)
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "k long, l string")
+    right = spark.createDataFrame([(1 if i < 90 else i, i) for i in range(100)] + [(2, 200), (None, 300)], "j long, r long")
+    names = [bk.unique_table_name("hot") for _ in range(2)]
+    hot = bk.hot_keys(right, "j", 4)
+    assert hot == [1]
+    bk.write_bucketed(left, names[0], f"{scratch}/{names[0]}", "k", 4)
+    bk.write_bucketed(right, names[1], f"{scratch}/{names[1]}", "j", 4, hot=hot)
+    stored = spark.table(names[1])
+    assert stored.where("j = 1").select(F.input_file_name()).distinct().count() == 4
+    for how in ("inner", "full"):
+        got = bk.bucketed_join(spark.table(names[0]), stored, "k", "j", how, hot).collect()
+        want = left.join(right, left["k"] == right["j"], how).collect()
+        assert sorted(map(str, got)) == sorted(map(str, want)) and len(got) == {"inner": 181, "full": 194}[how]
+
+
 def test_link_written_with_numeric_references_is_found(spark):
     # Made-up post whose link spells a letter as a numeric character reference.
     lines = lines_df(spark, [
