@@ -72,7 +72,7 @@ def avg_length_by_hour(comments: DataFrame) -> DataFrame:
     return (length_rows(comments).groupBy("hour")
             .agg(F.sum("length").alias("_s"), F.count(F.lit(1)).alias("_n"))
             .select("hour", (F.col("_s") / F.col("_n")).alias("avg_length"),
-                    F.floor(F.col("_s") / F.col("_n")).cast("bigint").alias("avg_length_floor")))
+                    F.expr("_s div _n").alias("avg_length_floor")))
 
 
 def approx_median_length_by_hour(comments: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -106,13 +106,14 @@ def top_answerers(posts: DataFrame, versions: DataFrame, k: int = 10) -> DataFra
     """Answer owners ranked by the total score of their answers (rank = 1 + owners with a
     strictly greater total), rank k or better, ties included, with their current profile.
 
-    Answers are those of type 2 with a valid Id, owner and score, each answer once.  Totals are
+    Answers are those of type 2 with a valid Id, owner and score, each Id once: of rows that share
+    one, the greatest score counts, then the greatest owner.  Totals are
     aggregated per owner before anything else; the k-th greatest total is the threshold and the
     ranks come from the at most k distinct totals above it, so no window runs over the owners.
     """
     answers = (posts.where((F.col("post_type_id") == 2) & F.col("id").isNotNull()
                            & F.col("owner_user_id").isNotNull() & F.col("score").isNotNull())
-               .select("id", "owner_user_id", "score").dropDuplicates(["id"]))
+               .groupBy("id").agg(F.max(F.struct("score", "owner_user_id")).alias("answer")).select("answer.*"))
     totals = answers.groupBy("owner_user_id").agg(
         F.sum("score").cast("bigint").alias("answer_score"), F.count(F.lit(1)).alias("answer_count"))
     threshold = totals.orderBy(F.col("answer_score").desc()).limit(k).agg(F.min("answer_score")).scalar()
