@@ -52,9 +52,10 @@ HOT_PARTS = 64
 
 def hot_keys(df: DataFrame, key: str, buckets: int) -> list:
     """Keys holding more rows than an average bucket; fewer than ``buckets`` can qualify."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = F.broadcast(df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("total")))
-    return [r[0] for r in counts.join(total, F.col("n") * buckets > F.col("total")).select(key).collect()]
+    keyed = df.where(F.col(key).isNotNull()).select(key)
+    total = keyed.count()
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [r[0] for r in counts.where(F.col("n") * buckets > total).select(key).collect()]
 
 
 def bucketed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
