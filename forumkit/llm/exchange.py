@@ -50,7 +50,7 @@ def shared_keys(chunks: DataFrame, ranges: int, keys: Callable[[pa.Table], Itera
     """
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         found = np.sort(np.concatenate([np.empty(0, np.uint64), *keys(rows)]))
-        found = found[np.append([True] * min(2, len(found)), found[2:] != found[:-2])]
+        found = found[np.append(np.ones(min(2, len(found)), bool), found[2:] != found[:-2])]
         ends = np.searchsorted(found, [(i << BITS) // ranges for i in range(ranges)] + [1 << BITS])
         parts = [(i, pack(found[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
         return pa.table({"range": pa.array([i for i, _ in parts], pa.int32()),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forumkit.llm import chat, html, language, leaks, mixing, nearest, pii, repeats, sharding, similar
+from forumkit.llm import chat, exchange, html, language, leaks, mixing, nearest, pii, repeats, sharding, similar
 from forumkit.llm.components import connected_components
 
 COLUMNS = "doc_id long, text string, lang string, source string, size int, shard int"
@@ -113,6 +113,19 @@ def test_repeats_equal_brute_force(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("chunk_bytes", [exchange.CHUNK_BYTES, 40])
+def test_chunks_without_keys(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(exchange, "CHUNK_BYTES", chunk_bytes)
+    short = [(1, None), (2, ""), (3, " "), (4, "short"), (5, "short")]
+    long = [(6, "x y " * 30), (7, "x y " * 30)]
+    for rows in (short[:3], short, short + long):
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        kept = {r["doc_id"]: r["kept"].decode() for r in repeats.remove_repeats(table).collect()}
+        assert kept == {**{d: t or "" for d, t in rows}, **({7: ""} if len(rows) > 5 else {})}
+        groups = {r["doc_id"]: r["component_id"] for r in similar.similar_groups(table).collect()}
+        assert groups == {d: {5: 4, 7: 6}.get(d, d) for d, _ in rows}
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [v.tolist() for v in rng.standard_normal((300, 24))]
