@@ -9,6 +9,7 @@ value of the document.
 
 import re
 from collections import Counter, defaultdict
+from difflib import SequenceMatcher
 from functools import reduce
 
 import numpy as np
@@ -16,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W_]+")
+#: A number is one word with its decimals and thousands.
+WORD = re.compile(r"\d+(?:[.,]\d+)*[^\W_]*|[^\W_]+")
 SENTENCE_END = re.compile(r"(?:^|[.!?:\n])[^\w]*$")
 NUMBER, NAME, UNIT, UNKNOWN = 1, 2, 3, 0
 UNITS = frozenset(
@@ -51,15 +53,16 @@ class Templates(dict):
             for form in (word, word.upper(), word.capitalize()):
                 self[form] = kind
         self.words = {item: WORD.findall(text) for item, text in items}
-        self.windows: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
+        self.numbers = {item: [self[w] for w in words] for item, words in self.words.items()}
+        #: For each window, the items that have it and all its places there.
+        self.windows: dict[tuple[int, ...], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         self.total = Counter()
-        for item, words in self.words.items():
-            numbers = [self[w] for w in words]
+        for item, numbers in self.numbers.items():
             width = min(WINDOW, len(numbers))
-            found = {tuple(numbers[i:i + width]): i for i in range(len(numbers) - width + 1) if width}
-            self.total[item] = len(found)
-            for window, i in found.items():
-                self.windows[window].append((item, i))
+            for i in range(len(numbers) - width + 1 if width else 0):
+                places = self.windows[tuple(numbers[i:i + width])][item]
+                self.total[item] += not places
+                places.append(i)
         self.widths = sorted({len(w) for w in self.windows})
         self.maybe = np.zeros(1 << 22, bool)
         for window in self.windows:
@@ -82,29 +85,51 @@ class Templates(dict):
         """Items found in a text: item, share of its windows, whether slots have other values."""
         words = WORD.findall(text or "")
         numbers = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        hits = defaultdict(list)
+        seen = defaultdict(list)
         for width in self.widths:
             for at in np.flatnonzero(self.maybe[self.mixed(numbers, width)]).tolist():
-                for item, i in self.windows.get(tuple(numbers[at:at + width].tolist()), ()):
-                    hits[item].append((at, i, width))
+                if (window := tuple(numbers[at:at + width].tolist())) in self.windows:
+                    seen[window].append(at)
+        hits = defaultdict(list)
+        for window, there in seen.items():
+            for item, places in self.windows[window].items():
+                hits[item].append((there, places))
         found = []
         for item, places in hits.items():
-            share = len({i for _, i, _ in places}) / self.total[item]
-            if share >= COVERAGE and (slots := self.slots(self.words[item], words, places)) is not None:
+            share = len(places) / self.total[item]
+            if share >= COVERAGE and (slots := self.slots(item, words, numbers, places)) is not None:
                 found.append((item, share, any(a != b for a, b in slots.items())))
         return sorted(found)
 
-    def slots(self, question: list[str], words: list[str], places: list[tuple[int, int, int]]) -> dict | None:
-        """Which value of the document stands for each value of the question, where most of its
-        windows line up; None if one value stands for several."""
-        start = Counter(at - i for at, i, _ in places).most_common(1)[0][0]
+    def slots(self, item: int, words: list[str], numbers: np.ndarray,
+              hits: list[tuple[list[int], list[int]]]) -> dict[str, str] | None:
+        """Which value of the document stands for each value of the question; None if one value
+        stands for several wherever most of the question's windows line up.
+
+        Windows that the question repeats don't tell where it begins, unless it has no others.
+        """
+        clear = [x for x in hits if len(x[1]) == 1] or hits
+        starts = Counter(at - i for there, places in clear for at in there for i in places).most_common()
+        for start, n in starts:
+            if n < COVERAGE * starts[0][1]:
+                break
+            if (values := self.values_at(start, item, words, numbers)) is not None:
+                return values
+        return None
+
+    def values_at(self, start: int, item: int, words: list[str], numbers: np.ndarray) -> dict[str, str] | None:
+        """The slots' values where the question begins near ``start``; None if they clash."""
+        question, template = self.words[item], self.numbers[item]
         values: dict[str, str] = {}
-        for at, i, width in places:
-            if abs(at - i - start) <= 2 * WINDOW:
-                for k in range(width):
-                    old, new = question[i + k].lower(), words[at + k].lower()
-                    if self[question[i + k]] <= UNIT and values.setdefault(old, new) != new:
-                        return None
+        # The question's own length first: room for added words could shift a row of equal placeholders.
+        exact = start >= 0 and numbers[start:start + len(template)].tolist() == template
+        low, slack = (start, 0) if exact else (max(0, start - 2 * WINDOW), 2 * WINDOW)
+        there = numbers[low:max(0, start + len(template) + slack)].tolist()
+        for i, at, n in SequenceMatcher(None, template, there, autojunk=False).get_matching_blocks():
+            for k in range(n if n >= min(WINDOW, len(template)) else 0):
+                old, new = question[i + k].lower(), words[low + at + k].lower()
+                if template[i + k] <= UNIT and values.setdefault(old, new) != new:
+                    return None
         return values
 
 

@@ -98,6 +98,13 @@ def test_leaks_found_with_other_values_and_clean_texts_left(spark):
     assert got == {1: [(7, False)], 2: [(7, True)], 3: [], 4: [], 5: [], 6: []}
 
 
+@pytest.mark.parametrize("item", ["What is 12 + 7 * 3 - 4 + 9 + 6", "The mean of 3.5, 4.25, 7.5 and 1,200 is what we want."])
+def test_leaks_with_rows_of_numbers(item):
+    for text in (item, f"1 2 3 4 5 6 7 8. {item} 5 6 7"):
+        assert [x[:3] for x in leaks.Templates([(1, item)]).leaks(text)] == [(1, 1.0, False)]
+    assert leaks.Templates([(1, item)]).leaks("1 2 3 4 5 6 7 8 9") == []
+
+
 def test_repeats_equal_brute_force(docs, nothing):
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs.where("doc_id is not null")).collect()}
     seen: set[bytes] = set()
