@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 #: A number is one word with its decimals and thousands.
 WORD = re.compile(r"\d+(?:[.,]\d+)*[^\W_]*|[^\W_]+")
-SENTENCE_END = re.compile(r"(?:^|[.!?:\n])[^\w]*$")
 NUMBER, NAME, UNIT, UNKNOWN = 1, 2, 3, 0
 UNITS = frozenset(
     "mm cm km mg kg lb lbs ml inches feet foot yards miles mile meters metres kilometers kilometres grams kilograms "
@@ -35,24 +34,21 @@ PASS_WORDS = 2_000_000
 class Templates(dict):
     """The templates of some benchmark items, and the number of each word in them.
 
-    Words are numbered in all their cases. A word of the benchmark that is capitalised within a
-    sentence and never stands in lower case is a name; so is any capitalised word that the
-    benchmark lacks. ``self[word]`` gives a word's number or placeholder.
+    Words are numbered in all their cases. A word that the benchmark never has in lower case counts
+    as a name, also if it only begins sentences, where names can't be told from other words; so does
+    any capitalised word that the benchmark lacks. ``self[word]`` gives a word's number or placeholder.
     """
 
     def __init__(self, items: list[tuple[int, str]]):
         super().__init__()
-        plain, names = set(), set()
-        for _, text in items:
-            for m in WORD.finditer(text):
-                inside = m[0][:1].isupper() and not SENTENCE_END.search(text[max(0, m.start() - 20):m.start()])
-                (names if inside else plain).add(m[0].lower())
-        for number, word in enumerate(sorted(plain | names), 4):
+        self.words = {item: WORD.findall(text) for item, text in items}
+        every = {w for words in self.words.values() for w in words}
+        plain = {w.lower() for w in every if not w[0].isupper()}
+        for number, word in enumerate(sorted({w.lower() for w in every}), 4):
             kind = (NUMBER if any(c.isdigit() for c in word) else UNIT if word in UNITS
-                    else NAME if word in names - plain else number)
+                    else number if word in plain else NAME)
             for form in (word, word.upper(), word.capitalize()):
                 self[form] = kind
-        self.words = {item: WORD.findall(text) for item, text in items}
         self.numbers = {item: [self[w] for w in words] for item, words in self.words.items()}
         #: For each window, the items that have it and all its places there.
         self.windows: dict[tuple[int, ...], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))

@@ -105,6 +105,12 @@ def test_leaks_with_rows_of_numbers(item):
     assert leaks.Templates([(1, item)]).leaks("1 2 3 4 5 6 7 8 9") == []
 
 
+def test_leaks_with_other_names_at_sentence_starts():
+    item = "Anna has 3 apples. Ben gives Anna 4 more apples. How many apples does Anna have now?"
+    found = leaks.Templates([(1, item)]).leaks(item.replace("Anna", "Zoe").replace("Ben", "Tom"))
+    assert [x[:3] for x in found] == [(1, 1.0, True)]
+
+
 def test_repeats_equal_brute_force(docs, nothing):
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs.where("doc_id is not null")).collect()}
     seen: set[bytes] = set()
