@@ -26,17 +26,26 @@ UNITS = frozenset(
     "percent degrees".split())
 WINDOW = 5
 COVERAGE = 0.75
+#: A match is certain from so many different words in common, or so many letters in them.
+CERTAIN_WORDS, CERTAIN_LETTERS = 5, 20
 #: Words of benchmark text that one pass over the documents looks for. A larger benchmark takes
 #: several passes, so what a task holds stays bounded.
 PASS_WORDS = 2_000_000
 
 
+def is_certain(common: set[str]) -> bool:
+    """Whether a match of these words tells an item from ordinary text."""
+    return len(common) >= CERTAIN_WORDS or sum(map(len, common)) >= CERTAIN_LETTERS
+
+
 class Templates(dict):
     """The templates of some benchmark items, and the number of each word in them.
 
     Words are numbered in all their cases. A word that the benchmark never has in lower case counts
     as a name, also if it only begins sentences, where names can't be told from other words; so does
     any capitalised word that the benchmark lacks. ``self[word]`` gives a word's number or placeholder.
+    Items shorter than a window, or of placeholders only, would fit any text; they are found by their
+    own words.
     """
 
     def __init__(self, items: list[tuple[int, str]]):
@@ -52,17 +61,25 @@ class Templates(dict):
         self.numbers = {item: [self[w] for w in words] for item, words in self.words.items()}
         #: For each window, the items that have it and all its places there.
         self.windows: dict[tuple[int, ...], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.literal: dict[tuple[str, ...], set[int]] = defaultdict(set)
         self.total = Counter()
         for item, numbers in self.numbers.items():
-            width = min(WINDOW, len(numbers))
-            for i in range(len(numbers) - width + 1 if width else 0):
-                places = self.windows[tuple(numbers[i:i + width])][item]
+            if len(numbers) < WINDOW or max(numbers) <= UNIT:
+                words = [w.lower() for w in self.words[item]]
+                width = min(WINDOW, len(words))
+                windows = {tuple(words[i:i + width]) for i in range(len(words) - width + 1) if width}
+                self.total[item] = len(windows)
+                for window in windows:
+                    self.literal[window].add(item)
+                continue
+            for i in range(len(numbers) - WINDOW + 1):
+                places = self.windows[tuple(numbers[i:i + WINDOW])][item]
                 self.total[item] += not places
                 places.append(i)
-        self.widths = sorted({len(w) for w in self.windows})
+        self.literal_widths = sorted({len(w) for w in self.literal})
         self.maybe = np.zeros(1 << 22, bool)
         for window in self.windows:
-            self.maybe[self.mixed(np.array(window, np.uint64), len(window))] = True
+            self.maybe[self.mixed(np.array(window, np.uint64))] = True
 
     def __missing__(self, word: str) -> int:
         if any(c.isdigit() for c in word):
@@ -70,33 +87,42 @@ class Templates(dict):
         return UNIT if word.lower() in UNITS else NAME if word[0].isupper() else UNKNOWN
 
     @staticmethod
-    def mixed(numbers: np.ndarray, width: int) -> np.ndarray:
-        """A hash of each window of ``width`` numbers, as a place in ``maybe``."""
-        total = np.zeros(max(0, len(numbers) - width + 1), np.uint64)
-        for i in range(width):
+    def mixed(numbers: np.ndarray) -> np.ndarray:
+        """A hash of each window of numbers, as a place in ``maybe``."""
+        total = np.zeros(max(0, len(numbers) - WINDOW + 1), np.uint64)
+        for i in range(WINDOW):
             total = (total + numbers[i:i + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
         return (total >> np.uint64(42)).astype(np.int64)
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, bool]]:
-        """Items found in a text: item, share of its windows, whether slots have other values."""
+    def leaks(self, text: str | None) -> list[tuple[int, float, bool, bool]]:
+        """Items found in a text: item, share of its windows, whether slots have other values, and
+        whether the match is certain."""
         words = WORD.findall(text or "")
         numbers = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         seen = defaultdict(list)
-        for width in self.widths:
-            for at in np.flatnonzero(self.maybe[self.mixed(numbers, width)]).tolist():
-                if (window := tuple(numbers[at:at + width].tolist())) in self.windows:
-                    seen[window].append(at)
+        for at in np.flatnonzero(self.maybe[self.mixed(numbers)]).tolist():
+            if (window := tuple(numbers[at:at + WINDOW].tolist())) in self.windows:
+                seen[window].append(at)
         hits = defaultdict(list)
         for window, there in seen.items():
             for item, places in self.windows[window].items():
                 hits[item].append((there, places))
-        found = []
+        found = self.literal_leaks(words) if self.literal else []
         for item, places in hits.items():
             share = len(places) / self.total[item]
             if share >= COVERAGE and (slots := self.slots(item, words, numbers, places)) is not None:
-                found.append((item, share, any(a != b for a, b in slots.items())))
+                common = {w.lower() for w in self.words[item] if slots.get(w.lower(), w.lower()) == w.lower()}
+                found.append((item, share, any(a != b for a, b in slots.items()), is_certain(common)))
         return sorted(found)
 
+    def literal_leaks(self, words: list[str]) -> list[tuple[int, float, bool, bool]]:
+        lower = [w.lower() for w in words]
+        hits = Counter(item for width in self.literal_widths
+                       for window in self.literal.keys() & set(zip(*(lower[i:] for i in range(width)), strict=False))
+                       for item in self.literal[window])
+        return [(item, n / self.total[item], False, is_certain({w.lower() for w in self.words[item]}))
+                for item, n in hits.items() if n >= COVERAGE * self.total[item]]
+
     def slots(self, item: int, words: list[str], numbers: np.ndarray,
               hits: list[tuple[list[int], list[int]]]) -> dict[str, str] | None:
         """Which value of the document stands for each value of the question; None if one value
@@ -122,7 +148,7 @@ class Templates(dict):
         low, slack = (start, 0) if exact else (max(0, start - 2 * WINDOW), 2 * WINDOW)
         there = numbers[low:max(0, start + len(template) + slack)].tolist()
         for i, at, n in SequenceMatcher(None, template, there, autojunk=False).get_matching_blocks():
-            for k in range(n if n >= min(WINDOW, len(template)) else 0):
+            for k in range(n if n >= WINDOW else 0):
                 old, new = question[i + k].lower(), words[low + at + k].lower()
                 if template[i + k] <= UNIT and values.setdefault(old, new) != new:
                     return None
@@ -130,15 +156,16 @@ class Templates(dict):
 
 
 def find_leaks(text: Column, benchmark: DataFrame) -> Column:
-    """The benchmark items in a whole text, as an array of structs: item_id, share, other_values.
+    """The benchmark items in a whole text, as an array of structs: item_id, share, other_values, certain.
 
-    An item counts from a share of 0.75 of its template's windows of five words (an item of fewer
-    words is one window). Items without words or without an id are never found; null and empty
-    texts hold none. Repeated items count once.
+    An item counts from a share of 0.75 of its template's windows of five words. An item of fewer
+    words must stand there as it is. A match of few and short words, such as the item "Yes", is not
+    certain: it says little about where the text comes from. Items without words or without an id
+    are never found; null and empty texts hold none. Repeated items count once.
     """
     sizes = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = sizes // (5 * PASS_WORDS) + 1
-    kind = "array<struct<item_id: bigint, share: double, other_values: boolean>>"
+    kind = "array<struct<item_id: bigint, share: double, other_values: boolean, certain: boolean>>"
 
     def one_pass(number: int) -> Column:
         items = (benchmark.where("item_id is not null and text is not null")
@@ -151,7 +178,7 @@ def find_leaks(text: Column, benchmark: DataFrame) -> Column:
         def search(texts: pd.Series) -> pd.Series:
             if not made:
                 made.append(Templates(rows))
-            return texts.map(lambda t: [dict(zip(("item_id", "share", "other_values"), x, strict=True))
+            return texts.map(lambda t: [dict(zip(("item_id", "share", "other_values", "certain"), x, strict=True))
                                         for x in made[0].leaks(t)])
 
         return search(text)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from forumkit.llm import chat, exchange, html, language, leaks, mixing, nearest, pii, repeats, sharding, similar
 from forumkit.llm.components import connected_components
 
@@ -111,6 +112,23 @@ def test_leaks_with_other_names_at_sentence_starts():
     assert [x[:3] for x in found] == [(1, 1.0, True)]
 
 
+def test_short_items_are_certain_only_with_distinctive_words():
+    items = [(1, "Yes"), (2, "42"), (3, "Photosynthesis requires chlorophyll"), (4, "Paris Rome 7 Oslo Bern Kyiv")]
+    find = leaks.Templates(items).leaks
+    assert find("He said yes to 43 people from Lima Quito 8 Cairo Accra Dakar.") == [(1, 1.0, False, False)]
+    assert find("Is it 42?") == [(2, 1.0, False, False)]
+    assert find("Photosynthesis requires chlorophyll.") == [(3, 1.0, False, True)]
+    assert find("From Paris, Rome, 7, Oslo, Bern, Kyiv.") == [(4, 1.0, False, True)]
+
+
+def test_pipeline_keeps_texts_with_uncertain_leaks(spark, tmp_path):
+    spark.createDataFrame([(1, "Yes"), (2, "Photosynthesis requires chlorophyll")], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    texts = spark.createDataFrame([("Oh yes.",), ("So photosynthesis requires chlorophyll.",), (None,)], "text string")
+    kept = corpus_pipeline.without_benchmark_leaks(spark, texts, str(tmp_path)).collect()
+    assert {r["text"] for r in kept} == {"Oh yes.", None}
+
+
 def test_repeats_equal_brute_force(docs, nothing):
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs.where("doc_id is not null")).collect()}
     seen: set[bytes] = set()
