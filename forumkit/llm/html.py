@@ -21,7 +21,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt "
                    "s samp small span strike strong sub sup time tt u var".split())
 #: Elements and words in class, id and role that mark what surrounds an article.
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies dialog discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
@@ -35,7 +35,12 @@ SURE = 50.0
 
 
 class _Element:
-    __slots__ = ("tag", "silent", "boilerplate", "content", "depth", "last", "parent")
+    """An element that is no inline one. ``mark`` is the innermost form or element with a boilerplate
+    word around the text. Some such elements wrap the whole page, so ``settle_marks`` decides what a
+    mark means."""
+
+    __slots__ = ("tag", "silent", "boilerplate", "content", "doubtful", "depth", "last", "parent",
+                 "mark", "outer", "inside", "own", "wraps")
 
     def __init__(self, tag, attrs, parent):
         self.tag, self.parent, self.depth, self.last = tag, parent, parent.depth + 1 if parent else 0, None
@@ -45,8 +50,17 @@ class _Element:
         self.silent = tag in SILENT or bool(parent and parent.silent)
         self.content = tag in CONTENT_TAGS or bool(parent and parent.content)
         self.boilerplate = bool(parent and parent.boilerplate or hidden or tag in BOILERPLATE_TAGS
-                                or words & BOILERPLATE_WORDS and tag not in ("html", "body", *CONTENT_TAGS)
                                 or not self.content and (tag == "header" or "header" in words))
+        self.outer = self.mark = parent.mark if parent else None
+        self.doubtful = bool(parent and parent.doubtful)
+        self.inside = self.own = 0
+        self.wraps = False
+        if tag == "main" or tag == "article" and not words & BOILERPLATE_WORDS:
+            # Teasers and comments are articles too, so one inside a mark has to convince by its text.
+            self.doubtful = tag == "article" and (self.doubtful or self.mark is not None)
+            self.mark = None
+        elif tag == "form" or words & BOILERPLATE_WORDS and tag not in ("html", "body", *CONTENT_TAGS):
+            self.mark = self
 
 
 class _Blocks(HTMLParser):
@@ -101,14 +115,39 @@ class _Blocks(HTMLParser):
             self.linked += self.links > 0 and len(data)
 
 
+def settle_marks(blocks: list[tuple[str, int, _Element]]) -> None:
+    """Find the marked elements that wrap the page rather than a part beside the article: they hold
+    most of its text, and hardly any stands outside of marks."""
+    marks: dict[int, _Element] = {}
+    total = clear = 0
+    for text, linked, element in blocks:
+        if element.boilerplate:
+            continue
+        size = len(text) - linked
+        total += size
+        mark = element.mark
+        if mark is None:
+            clear += size
+        else:
+            mark.own += size
+        while mark is not None:
+            marks[id(mark)] = mark
+            mark.inside += size
+            mark = mark.outer
+    for mark in sorted(marks.values(), key=lambda m: m.depth):
+        if (mark.outer is None or mark.outer.wraps) and 2 * mark.inside > total and 10 * clear < mark.inside:
+            mark.wraps = True
+            clear += mark.own
+
+
 def costs(text: str, linked: int, element: _Element) -> tuple[float, float]:
     """What it costs to call a block content, and to call it boilerplate."""
-    if element.boilerplate:
+    if element.boilerplate or element.mark and not element.mark.wraps:
         return SURE, 0.0
     share = linked / len(text)
-    as_content = 4.0 * share + (0.5 if len(text) < 40 else 0.0)
+    as_content = 4.0 * share + (0.5 if len(text) < 40 else 0.0) + (0.2 if element.mark else 0.0)
     as_boilerplate = min(len(text), 400) / 100 * (1 - min(1.0, share))
-    if element.content:
+    if element.content and not element.doubtful:
         as_boilerplate += 6.0
     if re.fullmatch("h[1-6]", element.tag):
         as_boilerplate += 1.0
@@ -181,6 +220,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
+    settle_marks(blocks)
     content, boilerplate = zip(*(costs(*x) for x in blocks), strict=True) if blocks else ((), ())
     edges, last = [], {}
     for i, (_, _, element) in enumerate(blocks):

@@ -223,6 +223,24 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert html.main_text(None) == html.main_text("") == ""
 
 
+@pytest.mark.parametrize("wrap", [
+    '<div class="content-sidebar-wrap"><main>{}</main><aside>Side</aside></div>', '<div class="has-sidebar">{}</div>',
+    '<form id="aspnetForm"><div class="nav">Home</div>{}<div class="comments"><p>Nice, thank you all for this.</p></div></form>',
+    '<div class="has-sidebar"><article>{}</article><div class="related"><article><a href=x>More</a></article></div></div>'])
+def test_page_text_inside_marked_wrappers(wrap):
+    lines = ["A heading of some length for the whole article", *(f"Part {i} has a few words that say something. " * 4 for i in range(4))]
+    page = wrap.format("".join(f"<p>{x}</p>" for x in lines))
+    assert html.main_text(f"<body><header>Site</header>{page}<footer>Me</footer>") == "\n".join(x.strip() for x in lines)
+
+
+def test_page_text_leaves_out_long_comments():
+    said = "<p>" + "I think so too, and so does everyone here. " * 5 + "</p>"
+    text = "This is what the page is about, in a few sentences. " * 6
+    for comment in (said, f'<article class="comment">{said}</article>'):
+        page = f'<div class="has-sidebar"><p>{text}</p><div id="comments">{comment * 8}</div></div>'
+        assert html.main_text(page) == text.strip()
+
+
 def test_least_cut_equals_brute_force():
     rng = random.Random(5)
     for _ in range(200):
