@@ -15,11 +15,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose text is not shown or not prose.
-SILENT = frozenset("head script style noscript template svg math iframe object select option button textarea "
+SILENT = frozenset("head script style noscript template svg iframe object select option button textarea "
                    "canvas audio video datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt "
                    "s samp small span strike strong sub sup time tt u var".split())
+#: Formulas stand in a line of text; their annotations repeat them in another notation.
+MATH = frozenset("math maction menclose merror mfenced mfrac mglyph mi mmultiscripts mn mo mover mpadded mphantom "
+                 "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr mlabeledtr munder "
+                 "munderover none semantics".split())
+ANNOTATIONS = frozenset(("annotation", "annotation-xml"))
 #: Elements and words in class, id and role that mark what surrounds an article.
 BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 BOILERPLATE_WORDS = frozenset(
@@ -70,6 +75,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("html", (), None)
         self.blocks, self.text, self.linked, self.links = [], [], 0, 0
+        self.formula, self.annotation = False, ""
 
     def end_block(self):
         text = " ".join("".join(self.text).split())
@@ -82,6 +88,13 @@ class _Blocks(HTMLParser):
             self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
+        if self.annotation == "annotation-xml":
+            return
+        # Any other element ends a formula or a plain annotation whose end tag is missing.
+        self.formula = tag == "math" or self.formula and (tag in MATH or tag in INLINE or tag in ANNOTATIONS)
+        self.annotation = tag if self.formula and tag in ANNOTATIONS else ""
+        if self.formula and (tag in MATH or tag in ANNOTATIONS):
+            return
         if tag == "br":
             self.text.append(" ")
         elif tag in INLINE:
@@ -99,6 +112,11 @@ class _Blocks(HTMLParser):
                 self.at = _Element(tag, attrs, self.at)
 
     def handle_endtag(self, tag):
+        if self.annotation and tag not in (self.annotation, "math"):
+            return
+        if self.formula and (tag in MATH or tag in ANNOTATIONS):
+            self.formula, self.annotation = tag != "math", ""
+            return
         if tag in INLINE:
             self.links -= tag == "a" and self.links > 0
             return
@@ -110,7 +128,7 @@ class _Blocks(HTMLParser):
             self.close_to(open_.parent)
 
     def handle_data(self, data):
-        if not self.at.silent:
+        if not self.at.silent and not self.annotation:
             self.text.append(data)
             self.linked += self.links > 0 and len(data)
 

@@ -241,6 +241,13 @@ def test_page_text_leaves_out_long_comments():
         assert html.main_text(page) == text.strip()
 
 
+def test_page_text_keeps_formulas():
+    formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2 in TeX</annotation>"
+               "<annotation-xml><apply><eq/><ci>x</ci></apply></annotation-xml></semantics></math>")
+    page = f"<article><p>So {formula} is what holds.</p><p>Next <math><annotation>open<p>Last</p></article>"
+    assert html.main_text(page) == "So x=2 is what holds.\nNext\nLast"
+
+
 def test_least_cut_equals_brute_force():
     rng = random.Random(5)
     for _ in range(200):
