@@ -26,9 +26,14 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:AKIA|ASIA)[0-9A-Z]{16})(?![\p{L}\p{N}])",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?![\p{L}\p{N}])",
+    "iban": r"(?<![\p{L}\p{N}])(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3}|[A-Z]{1,3})?"
+            r"|NO\d{2} ?\d{4} ?\d{4} ?\d{3})(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,5}(?!\.?\d)"
-             r"|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+             r"|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+             # National numbers: in pairs, after an area code, in one piece, and with dots.
+             r"|(?<![\p{L}\p{N}.,+-])(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|[ -]\d{8})"
+             r"|(?=\(?0(?:[ /)-]{0,2}\d){8,11}(?![ /-]?\d))(?:0[1-9]\d{1,3}[ /-]|\(0[1-9]\d{0,3}\) ?)\d{3,8}(?:[ -]\d{2,5}){0,3}"
+             r"|0[1-9]\d{8,9}|\d{3}\.\d{3}\.\d{4})(?![\p{L}\p{N}]|[.,-]\d)",
     "number": r"(?<![\p{L}\p{N}])(?:\d(?:[ -]?\d){12,18}|\d{3}-\d{2}-\d{4}|\d{3}-\d{3}-\d{4})(?![\p{L}\p{N}])",
     "name": r"(?<![\p{L}\p{N}])(?:" + "|".join(FEMALE_TITLES + MALE_TITLES)
             + r")\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}",

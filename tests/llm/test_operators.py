@@ -190,6 +190,20 @@ def test_surrogates_are_consistent_and_distinct(spark, nothing):
     assert pii.replace_entities(nothing, "key").count() == 0
 
 
+def test_surrogates_for_national_formats(spark):
+    # These account and phone numbers are made up.
+    values = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR1420041010050500013M02606",
+              "NL91ABNA0417164300", "NO93 8601 1117 947", "06 12 34 56 78", "030 12345678", "555.123.4567", "0171/2345678",
+              "(030) 123456", "020 7946 0958", "0612345678"]
+    clean = ["01.02.2015 12:30", "03-04-2015 100", "in 0.25 of 1000", "0000012345", "1.234.567", "AB12 has 100"]
+    table = spark.createDataFrame(list(enumerate(f"Use {v} now." for v in values + clean)), "doc_id int, text string")
+    got = {r["doc_id"]: r["text"] for r in pii.replace_entities(table, "key").select("doc.doc_id", "text").collect()}
+    for i, v in enumerate(values):
+        assert re.sub(r"[^\W_]", "x", got[i][4:-5]) == re.sub(r"[^\W_]", "x", v)
+        assert sum(a != b for a, b in zip(got[i][4:-5], v)) > 4 and got[i][-6] != " "
+    assert [got[len(values) + i] for i in range(len(clean))] == [f"Use {v} now." for v in clean]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, nothing):
     rows = sharding.shard_documents(docs.where("doc_id < 120"), 4).select("doc.text", "size", "shard").collect()
     sizes, where = [0] * 4, {}
