@@ -1,6 +1,7 @@
 """Surrogates for personal data and secrets.
 
-Every detected entity is replaced by an invented one of the same type and format. Surrogates come
+Every detected entity is replaced by an invented one of the same type and format. A name is found
+after a title, and from then on wherever its words stand in the same text. Surrogates come
 from a keyed hash of the entity alone, so one person's address reads the same in every document,
 and a check over all entities makes sure that no two share a surrogate and that no surrogate is
 somebody's real value.
@@ -55,15 +56,39 @@ def _kind(entity: Column) -> Column:
 
 def _core(entity: Column, kind: Column) -> Column:
     """What stays the same when an entity is written another way: a number's digits without
-    spacing, an address in lower case, a name without its title but with gender."""
+    spacing, an address in lower case."""
     return (F.when(kind.isin("phone", "number"), F.regexp_replace(entity, r"\D", ""))
             .when(kind == "email", F.lower(entity))
-            .when(kind == "name", F.concat(F.when(entity.rlike(FEMALE), "f").otherwise("m"),
-                                           F.regexp_replace(entity, TITLE, "")))
             .when(kind == "iban", F.replace(entity, F.lit(" "), F.lit("")))
             .otherwise(entity))
 
 
+def _titled_names(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
+
+
+def _entity_pattern(names: Column) -> Column:
+    """The pattern of all entities of a text, which include the words of its titled names."""
+    words = F.array_distinct(F.flatten(F.transform(
+        names, lambda name: F.split(F.regexp_replace(name, TITLE, ""), "[ -]"))))
+    word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])"), word, F.lit("(?:[ -]"), word, F.lit(")*"))
+                  ).otherwise(F.lit(ENTITY))
+
+
+def _name_parts(entity: Column, names: Column) -> Column:
+    """The words of a name: what stands before each, and the word after its gender. A name without a
+    title has the gender of the text's first titled name with that word."""
+    def part(piece: Column, i: Column) -> Column:
+        word = F.regexp_replace(piece, "^[ -]", "")
+        titled = F.when(entity.rlike(TITLE), entity).otherwise(F.get(F.filter(
+            names, lambda name: F.array_contains(F.split(name, "[ -]"), word)), F.lit(0)))
+        return F.struct(F.when(i == 0, F.regexp_extract(entity, TITLE, 0)).otherwise(F.substring(piece, 1, 1)).alias("before"),
+                        F.concat(F.when(titled.rlike(FEMALE), "f").otherwise("m"), word).alias("core"))
+
+    return F.transform(F.split(F.regexp_replace(entity, TITLE, ""), "(?=[ -])"), part)
+
+
 def _number_at(digest: Column, place: Column | int, below: int) -> Column:
     """A number below ``below`` from two places of a hexadecimal digest, which repeats."""
     start = F.pmod(F.lit(place) * 2 if isinstance(place, int) else place * 2, F.lit(124)) + 1
@@ -162,14 +187,13 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of the entity: its spacing, brackets or title."""
+    """The surrogate in the format of the entity: its spacing or brackets."""
     def digit(c: Column, i: Column) -> Column:
         before = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i), r"\D", ""))
         return F.when(c.rlike(r"\d"), F.substring(surrogate, before + 1, F.lit(1))).otherwise(c)
 
     return (F.when(kind.isin("phone", "number"), F.array_join(F.transform(F.split(entity, ""), digit), ""))
-            .when(kind == "name", F.concat(F.regexp_extract(entity, TITLE, 0),
-                                           F.substring(surrogate, F.lit(2), F.length(surrogate))))
+            .when(kind == "name", F.substring(surrogate, F.lit(2), F.length(surrogate)))
             .when((kind == "iban") & entity.contains(" "),
                   F.trim(F.regexp_replace(surrogate, "(.{4})", "$1 "))).otherwise(surrogate))
 
@@ -185,20 +209,29 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     spark = documents.sparkSession
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
     doc = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc")
+    entity, kind = F.col("entity"), F.col("kind")
+    whole = F.array(F.struct(F.lit("").alias("before"), _core(entity, kind).alias("core")))
     found = reliable_checkpoint(spark, documents.where(hinted).select(
-        F.md5("text").alias("text_id"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("found"))
-        .groupBy("text_id").agg(F.first("found").alias("found"))
-        .select("text_id", F.posexplode("found").alias("place", "entity"))
-        .withColumn("kind", _kind(F.col("entity"))).withColumn("core", _core(F.col("entity"), F.col("kind"))))
+        F.md5("text").alias("text_id"), "text", _titled_names(F.col("text")).alias("names"))
+        .select("text_id", "names", F.regexp_extract_all("text", _entity_pattern(F.col("names")), F.lit(0)).alias("found"))
+        .groupBy("text_id").agg(F.first(F.struct("names", "found")).alias("first"))
+        .select("text_id", "first.names", F.posexplode("first.found").alias("place", "entity"))
+        .withColumn("kind", F.coalesce(_kind(entity), F.lit("name")))
+        .select("text_id", "place", "entity", "kind", F.posexplode(
+            F.when(kind == "name", _name_parts(entity, F.col("names"))).otherwise(whole)).alias("part", "piece"))
+        .select("text_id", "place", "entity", "kind", "part", "piece.*"))
     named = (found.join(surrogates(found, key), ["kind", "core"])
-             .groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("place", _written_like(
-                 F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new")))).alias("new"))
+             .select("text_id", "place", "part", F.concat("before", _written_like(
+                 entity, kind, F.col("surrogate"))).alias("new"))
+             .groupBy("text_id", "place").agg(F.array_sort(F.collect_list(F.struct("part", "new"))).alias("new"))
+             .groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct(
+                 "place", F.array_join("new.new", "").alias("new")))).alias("new"))
              .select("text_id", F.col("new.new").alias("new")))
     # Only texts that may hold entities meet the table of replacements.
     clean = documents.where(~hinted).select(doc, "text", F.lit(0).alias("n_replaced"))
     text = F.col("doc.text")
     changed = F.array_join(F.flatten(F.zip_with(
-        F.split(text, ENTITY, -1), "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+        F.split(text, _entity_pattern(_titled_names(text)), -1), "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return clean.unionByName(
         documents.where(hinted).select(doc, F.md5("text").alias("text_id")).join(named, "text_id", "left")
         .select("doc", F.when(F.col("new").isNull(), text).otherwise(changed).alias("text"),

@@ -204,6 +204,20 @@ def test_surrogates_for_national_formats(spark):
     assert [got[len(values) + i] for i in range(len(clean))] == [f"Use {v} now." for v in clean]
 
 
+def test_names_keep_their_surrogates_within_a_text(spark):
+    # These people are made up.
+    rows = [(1, "Mr John Smith came. John Smith said that Smith's car and Mr Smith were late; Smithson was not."),
+            (2, "John Smith has no title here."), (3, "Mrs Ada Stone-Hill met Ada Stone.")]
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r["doc_id"]: r for r in pii.replace_entities(table, "key").select("doc.doc_id", "text", "n_replaced").collect()}
+    first, last = got[1]["text"].split(" ")[1:3]
+    assert "John" != first != last != "Smith"
+    assert got[1]["text"] == re.sub(r"\bSmith\b", last, rows[0][1].replace("John", first))
+    ada, stone, hill = re.match(r"Mrs (\w+) (\w+)-(\w+) met", got[3]["text"]).groups()
+    assert got[3]["text"] == f"Mrs {ada} {stone}-{hill} met {ada} {stone}."
+    assert (got[1]["n_replaced"], got[2]["text"], got[3]["n_replaced"]) == (4, rows[1][1], 2)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, nothing):
     rows = sharding.shard_documents(docs.where("doc_id < 120"), 4).select("doc.text", "size", "shard").collect()
     sizes, where = [0] * 4, {}
