@@ -1,9 +1,9 @@
 """The operators of this package applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumkit.llm import chat, html, language, leaks, mixing, nearest, pii, repeats, sharding, similar
+from forumkit.llm import chat, html, language, leaks, licenses, mixing, nearest, pii, repeats, sharding, similar
 from forumkit.session import reliable_checkpoint
 from forumkit.sources.tables import table_path
 
@@ -75,3 +75,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where the plain phrases stand."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"))
+    phrases = F.filter("blocks", lambda b: b["template"].isin([t.text for t in licenses.PHRASES]))
+
+    def labels(blocks: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(blocks, lambda b: b["label"]))), ",")
+
+    return found.select("doc.doc_id", "n_words", "blocks", phrases.alias("phrases")).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"),
+        F.array_max("phrases.start").cast("long").alias("last_word"),
+        labels(F.col("phrases")).alias("base_labels"), labels(F.col("blocks")).alias("labels"),
+        F.coalesce(F.array_max("blocks.share"), F.lit(0.0)).alias("score"))
