@@ -11,16 +11,13 @@ from collections import Counter
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ["forum_users", "forum_comments", "post_dump_lines", "reading_lines", "keyed_lines",
-          "hot_words", "forum_votes"]
-
 
 def duck(data_dir: str):
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(data_dir)):
+        table, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
     return con
 
 
