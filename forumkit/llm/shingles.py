@@ -36,21 +36,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of each word of a text given as UTF-8 bytes, in order; A-Z count as a-z."""
     in_word, value, powers, inverses = _tables()
-    parts, start = [], 0
-    while start < len(text):
+    parts, open_sum, open_bytes = [], None, 0  # a word that began in an earlier slice
+    for start in range(0, len(text), SLICE_BYTES):
         piece = text[start:start + SLICE_BYTES]
-        if start + len(piece) < len(text):  # end after a word, unless one fills the slice
-            gaps = np.flatnonzero(~in_word[piece[-4096:]])
-            if len(gaps):
-                piece = piece[:len(piece) - len(piece[-4096:]) + gaps[-1] + 1]
-        start += len(piece)
         inside = in_word[piece]
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         edges = np.concatenate(([0] * int(inside[0]), edges, [len(inside)] * int(inside[-1]))).astype(np.int64)
         sums = np.concatenate(([np.uint64(0)], np.cumsum(value[piece] * powers[:len(piece)])))
         first, last = edges[::2], edges[1::2]
-        parts.append(mix((sums[last] - sums[first]) * inverses[first]))
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+        words, sizes = (sums[last] - sums[first]) * inverses[first], last - first
+        if open_sum is not None and inside[0]:
+            words[:1] = open_sum + words[:1] * np.uint64(pow(int(STEP), open_bytes, 1 << 64))
+            sizes[0] += open_bytes
+        elif open_sum is not None:
+            parts.append(open_sum)
+        open_sum, open_bytes = (words[-1:], int(sizes[-1])) if inside[-1] else (None, 0)
+        parts.append(words[:-1] if inside[-1] else words)
+    if open_sum is not None:
+        parts.append(open_sum)
+    return mix(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
 
 
 def shingle_set(text: np.ndarray) -> np.ndarray:
