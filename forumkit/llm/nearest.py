@@ -28,10 +28,14 @@ def _rotation(dimensions: int) -> np.ndarray:
 
 
 def encode(vectors: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Packed bits, distance to the centre, and cosine between each rotated vector and its bits."""
-    rotated = (vectors - centre).astype(np.float32) @ _rotation(vectors.shape[1])
-    length = np.linalg.norm(rotated, axis=1)
-    cosine = np.abs(rotated).sum(1) / np.maximum(length, 1e-30) / np.sqrt(vectors.shape[1])
+    """Packed bits, distance to the centre, and cosine between each rotated vector and its bits.
+
+    Components should not exceed 1 by much; the cosine can't be less than with a single one that isn't 0."""
+    apart = vectors - centre
+    length = np.linalg.norm(apart, axis=1)
+    unit = (apart / np.where(length > 0, length, 1)[:, None]).astype(np.float32)
+    rotated = unit @ _rotation(vectors.shape[1])
+    cosine = np.abs(rotated).sum(1) / np.sqrt(vectors.shape[1])
     return np.packbits(rotated > 0, axis=1), length, np.where(length > 0, cosine, 1.0)
 
 
@@ -40,7 +44,7 @@ def distance_bounds(codes: np.ndarray, length: np.ndarray, cosine: np.ndarray, q
     """Lower and upper bounds of squared distances, one row per query and one column per code."""
     dimensions = queries.shape[1]
     rotated = (queries - centre).astype(np.float32) @ _rotation(dimensions)
-    own = np.linalg.norm(rotated, axis=1)[:, None]
+    own = np.linalg.norm(queries - centre, axis=1)[:, None]
     signs = np.unpackbits(codes, axis=1, count=dimensions).astype(np.float32) * 2 - 1
     inner = rotated @ signs.T / np.sqrt(dimensions) / cosine
     error = ERROR_WIDTH * own * np.sqrt(np.maximum(0, 1 - cosine ** 2)) / cosine / np.sqrt(max(1, dimensions - 1))
@@ -60,10 +64,11 @@ def _nearest_in_block(queries: pa.Table, base: pa.Table, k: int) -> pa.Table:
     if len(queries) and len(base):
         q, v = _matrix(queries), _matrix(base)
         ids, own = base["id"].to_numpy(), queries["id"].to_numpy()
-        centre = v.mean(0)
-        codes = encode(v, centre)
+        scale = max(np.abs(q).max(), np.abs(v).max())  # squares of large numbers would leave the range
+        centre = (v / scale).mean(0)
+        codes = encode(v / scale, centre)
         for start in range(0, len(q), 256):
-            low, high = distance_bounds(*codes, q[start:start + 256], centre)
+            low, high = distance_bounds(*codes, q[start:start + 256] / scale, centre)
             other = ids != own[start:start + 256, None]
             high = np.where(other, high, np.inf)
             limit = np.partition(high, min(k, len(v)) - 1, axis=1)[:, min(k, len(v)) - 1]
