@@ -25,7 +25,7 @@ SLICE_TRIPLES = 4096
 @cache
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """Which code points are letters, and packed random bits for 65,536 letters. Rarer letters of
-    further planes share vectors with these."""
+    further planes share vectors with these, or that of "!" instead of the space's."""
     is_letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
     bits = np.random.default_rng(1).integers(0, 256, (1 << 16, DIMENSIONS // 8), np.uint8)
     return is_letter, bits
@@ -38,11 +38,13 @@ def profile(text: str | None) -> np.ndarray | None:
     """
     is_letter, bits = _letters()
     total = np.zeros(DIMENSIONS, np.float32)
-    text = (text or "").lower()
+    text = f" {text or ''} ".lower()
+    codes = np.empty(0, np.uint64)
     for start in range(0, len(text), SLICE_CHARS):
-        piece = f" {text[start:start + SLICE_CHARS]} ".encode("utf-32-le", "surrogatepass")
-        codes = np.frombuffer(piece, "<u4")
-        codes = np.where(is_letter[codes], codes & 0xFFFF, 32).astype(np.uint64)
+        piece = np.frombuffer(text[start:start + SLICE_CHARS].encode("utf-32-le", "surrogatepass"), "<u4")
+        low = piece & 0xFFFF
+        low = np.where(is_letter[piece], np.where(low == 32, 33, low), 32).astype(np.uint64)
+        codes = np.append(codes[-2:], low)  # go on with the last two characters
         codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
         if len(codes) < 3:
             continue
