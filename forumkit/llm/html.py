@@ -32,6 +32,8 @@ BOILERPLATE_WORDS = frozenset(
     "cookies dialog discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notification pager pagination popup promo promoted promotion related replies reply search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+#: Some of these words also name parts of an article, so inside one they only lean towards boilerplate.
+DOUBTFUL_WORDS = frozenset("discussion menu modal promotion related search social".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 #: An end tag left out: starting the first closes an open one of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -45,7 +47,7 @@ class _Element:
     mark means."""
 
     __slots__ = ("tag", "silent", "boilerplate", "content", "doubtful", "depth", "last", "parent",
-                 "mark", "outer", "inside", "own", "wraps")
+                 "mark", "outer", "inside", "own", "wraps", "leaning")
 
     def __init__(self, tag, attrs, parent):
         self.tag, self.parent, self.depth, self.last = tag, parent, parent.depth + 1 if parent else 0, None
@@ -59,11 +61,13 @@ class _Element:
         self.outer = self.mark = parent.mark if parent else None
         self.doubtful = bool(parent and parent.doubtful)
         self.inside = self.own = 0
-        self.wraps = False
+        self.wraps, self.leaning = False, bool(parent and parent.leaning)
         if tag == "main" or tag == "article" and not words & BOILERPLATE_WORDS:
             # Teasers and comments are articles too, so one inside a mark has to convince by its text.
             self.doubtful = tag == "article" and (self.doubtful or self.mark is not None)
             self.mark = None
+        elif self.content and tag != "form" and words & BOILERPLATE_WORDS <= DOUBTFUL_WORDS:
+            self.leaning = self.leaning or bool(words & DOUBTFUL_WORDS)
         elif tag == "form" or words & BOILERPLATE_WORDS and tag not in ("html", "body", *CONTENT_TAGS):
             self.mark = self
 
@@ -148,10 +152,13 @@ def settle_marks(blocks: list[tuple[str, int, _Element]]) -> None:
             clear += size
         else:
             mark.own += size
-        while mark is not None:
+        while mark is not None and id(mark) not in marks:
             marks[id(mark)] = mark
-            mark.inside += size
             mark = mark.outer
+    for mark in sorted(marks.values(), key=lambda m: -m.depth):
+        mark.inside += mark.own
+        if mark.outer is not None:
+            mark.outer.inside += mark.inside
     for mark in sorted(marks.values(), key=lambda m: m.depth):
         if (mark.outer is None or mark.outer.wraps) and 2 * mark.inside > total and 10 * clear < mark.inside:
             mark.wraps = True
@@ -163,7 +170,7 @@ def costs(text: str, linked: int, element: _Element) -> tuple[float, float]:
     if element.boilerplate or element.mark and not element.mark.wraps:
         return SURE, 0.0
     share = linked / len(text)
-    as_content = 4.0 * share + (0.5 if len(text) < 40 else 0.0) + (0.2 if element.mark else 0.0)
+    as_content = 4.0 * share + (0.5 if len(text) < 40 else 0.0) + (0.2 if element.mark else 0.0) + 3.0 * element.leaning
     as_boilerplate = min(len(text), 400) / 100 * (1 - min(1.0, share))
     if element.content and not element.doubtful:
         as_boilerplate += 6.0
