@@ -22,9 +22,10 @@ SYLLABLES = {"latin": "ba be da do el fa ga ha jo ka la le lo ma mi na no ra ri
 ENDINGS = {("latin", "f"): ("na", "la", "ria", "sa"), ("latin", "m"): ("n", "r", "rd", "s"),
            ("cyrillic", "f"): ("на", "ла", "рия", "са"), ("cyrillic", "m"): ("н", "р", "рд", "с")}
 
-#: Patterns by type, tried in this order at every place of a text. None has a capturing group.
+#: Patterns by type, tried in this order at every place of a text. None has a capturing group, and no group
+#: repeats without bound, as each further time would take a place on the matcher's stack.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,127}\p{L}{2,}",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:AKIA|ASIA)[0-9A-Z]{16})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3}|[A-Z]{1,3})?"
@@ -72,7 +73,7 @@ def _entity_pattern(names: Column) -> Column:
     words = F.array_distinct(F.flatten(F.transform(
         names, lambda name: F.split(F.regexp_replace(name, TITLE, ""), "[ -]"))))
     word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])"), word, F.lit("(?:[ -]"), word, F.lit(")*"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])"), word, F.lit("(?:[ -]"), word, F.lit(")*+"))
                   ).otherwise(F.lit(ENTITY))
 
 

@@ -1,5 +1,7 @@
 """The operators of this package applied to the tables of a data folder."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_chars", F.length("text").cast("long"))
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with invented values in place of personal data and secrets."""
-    return pii.replace_entities(_table(spark, data_dir, "documents"), key="forum corpus").select(
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with invented values in place of personal data and secrets.
+
+    Runs with the same secret ``key`` give the same surrogates; without one, each run has its own."""
+    return pii.replace_entities(_table(spark, data_dir, "documents"), key or token_hex()).select(
         "doc.doc_id", "text", "n_replaced")
 
 
