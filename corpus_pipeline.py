@@ -14,8 +14,11 @@ from forumkit.sources.tables import table_path
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    return language.identify_languages(docs).where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
+    """Documents whose language can be told; texts without letters go. Those that state no language get
+    the one found."""
+    columns = [F.coalesce(F.col(f"doc.`{c}`"), "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`")
+               for c in docs.columns]
+    return language.identify_languages(docs).where(F.col("lang_pred") != language.UNDETERMINED).select(*columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
