@@ -195,7 +195,8 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Rows are told apart by doc_id and text, so rows without an id are handled like others.
     """
-    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("row"),
+                            F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"))
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

@@ -3,13 +3,14 @@ numbers are made up for the tests."""
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from forumkit.llm import chat, exchange, html, language, leaks, mixing, nearest, pii, repeats, sharding, similar
+from forumkit.llm import chat, exchange, html, language, leaks, mixing, nearest, pii, repeats, sharding, shingles, similar
 from forumkit.llm.components import connected_components
 
 COLUMNS = "doc_id long, text string, lang string, source string, size int, shard int"
@@ -322,3 +323,59 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     got = dict(map(tuple, connected_components(links).collect()))
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_words_longer_than_a_slice(monkeypatch):
+    texts = ["x" * 45 + " b", "漢" * 30, "a bc  " * 9, "ab" * 8, " " * 40 + "a", "a" * 8 + " " + "b" * 8]
+    whole = [shingles.word_hashes(np.frombuffer(t.encode(), np.uint8)) for t in texts]
+    monkeypatch.setattr(shingles, "SLICE_BYTES", 8)
+    for text, expected in zip(texts, whole, strict=True):
+        assert len(expected) == len(text.split())
+        assert shingles.word_hashes(np.frombuffer(text.encode(), np.uint8)).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("size", [1e20, 1e-20])
+def test_nearest_of_large_and_small_vectors(spark, size):
+    every = np.random.default_rng(2).standard_normal((60, 8)).astype(np.float32) * np.float32(size)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(every)], "vec_id long, embedding array<float>")
+    got = nearest.nearest(table, F.col("vec_id") == 0, 7).orderBy("rank").collect()
+    distance = np.sqrt(((every.astype(float) - every[0]) ** 2).sum(1))
+    assert [r["vec_id"] for r in got] == [i for i in np.argsort(distance) if i][:7]
+
+
+def test_profiles_of_rare_letters_and_long_texts(monkeypatch):
+    assert language.profile("\U00020020") is not None and language.profile("12 !") is None
+    text = "So it is -- as ever - 12  words long. " * 3
+    whole = language.profile(text)
+    monkeypatch.setattr(language, "SLICE_CHARS", 7)
+    assert language.profile(text) == pytest.approx(whole, abs=1e-6)
+
+
+def test_long_runs_of_every_pattern(spark):
+    # Made-up text in the form of addresses, numbers and names, far longer than any real one.
+    runs = ["a@" + "b." * 5000, "a." * 5000 + "@b.org", "1.2." * 5000, "ab12" * 5000, "DE12 " + "1234 " * 5000, "+1 " + "12 " * 9000,
+            "0" + "12 " * 9000, "1" * 30000, "Mr John " + "John " * 9000, "Mr " * 9000 + "A", "Mr" + " John" * 5000 + "-" * 5000]
+    table = spark.createDataFrame(list(enumerate(runs)), "doc_id int, text string")
+    got = pii.replace_entities(table, "key").select("text").collect()
+    assert len(got) == len(runs) and not any("John" in r["text"] for r in got)
+
+
+@pytest.mark.parametrize("part", ['<section id="discussion"><h2>Discussion</h2>{}</section>', '<div class="menu">{}</div>',
+                                  '<p class="social-insects">{}'])
+def test_page_text_keeps_sections_with_doubtful_names(part):
+    page = "<article><p>This is an article.</p>" + part.format("<p>Soup of the day with bread.</p>") + '<p>The end.</p>{}</article>'
+    assert "Soup of the day with bread.\nThe end." in html.main_text(page)
+    rest = '<div class="sidebar">More of us.</div><div class="comments"><p>Great!</p></div><div class="menu"><a href=x>Home</a></div>'
+    assert html.main_text(page.format(rest)) == html.main_text(page.format(""))
+
+
+def test_page_with_many_open_elements():
+    page = "".join(f'<div class="ad"><b>Word {i}' for i in range(8000))
+    begin = time.perf_counter()
+    html.main_text(page)
+    assert time.perf_counter() - begin < 2
+
+
+def test_one_of_each_group_keeps_all_columns(spark):
+    table = spark.createDataFrame([(1, "a b", 5, 6), (2, "a b", 7, 8)], "doc_id long, text string, _row int, row int")
+    assert [tuple(r) for r in similar.one_of_each_group(table).collect()] == [(1, "a b", 5, 6)]
