@@ -3,15 +3,14 @@
 A comment matches when one of its cleaned tokens equals a hot word exactly (case-sensitive);
 see ``forumkit.functions.text`` for the cleaning.  Null text never matches.
 
-The Bloom filter is a one-row table ``num_bits, num_hashes, bitmap, spaced_words``; ``bitmap``
-is an array of ``num_bits / 64`` longs, and ``spaced_words`` says whether some word holds a space
-(then tokens must be fully cleaned before probing).  Positions come from one 64-bit xxhash per token split into two 32-bit
-halves (h1 + i * h2 mod m), so building and probing agree on any cluster.
+The Bloom filter is a table of 64-bit slots.  One hash of a token gives its slot and the bits that it
+sets there, so building and probing agree on any cluster, and a list of any length keeps its error rate.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -39,96 +38,79 @@ def token_column(text_col: str, spaced: bool) -> Column:
     return cleaned_hot_word_tokens(text_col) if spaced else hot_word_tokens(text_col)
 
 
-# Largest filter, in bits (8 MiB): the bitmap is attached to every task.  A longer word list
-# than this size serves at the requested rate needs ``bloom_select``'s exact check as well.
-MAX_BLOOM_BITS = 64 * 1024 * 1024
+# Bits that a word sets in its slot. They share one 64-bit number, so a probe reads one slot.
+BITS_PER_WORD = 3
 
+# Slots attached to every task as one array (512 KiB).  The slots of a larger filter are joined.
+MAX_ATTACHED_SLOTS = 64 * 1024
 
-# Hash functions per probe.  The probe runs per token in an interpreted lambda, so its cost
-# follows the number of bit checks; sizing the bitmap for the target rate with three checks
-# instead of the optimal count (seven at 0.5%) takes about 16 bits per word instead of 11.
-MAX_HASHES = 3
 
+def false_positive_rate(words_per_slot: float) -> float:
+    """Share of other tokens that a filter lets pass, when words fall into its slots at random."""
+    rate, chance = 0.0, math.exp(-words_per_slot)
+    for words in range(1, round(6 * words_per_slot) + 30):
+        chance *= words_per_slot / words
+        rate += chance * (1 - (63 / 64) ** (BITS_PER_WORD * words)) ** BITS_PER_WORD
+    return rate
 
-def bloom_parameters(expected_items: int, fpp: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
-    """(bits, hashes) for ``expected_items`` at false-positive rate ``fpp`` with at most
-    ``max_hashes`` hash functions; bits are a multiple of 64, at most ``MAX_BLOOM_BITS`` (past
-    that, the hash count is chosen for the capped size)."""
-    n = max(1, expected_items)
-    hashes = max(1, min(max_hashes, round(-math.log(fpp) / math.log(2))))
-    bits = math.ceil(-hashes * n / math.log(1 - fpp ** (1 / hashes)) / 64) * 64
-    if bits > MAX_BLOOM_BITS:
-        bits = MAX_BLOOM_BITS
-        hashes = max(1, round(bits / n * math.log(2)))
-    return bits, hashes
 
+def filter_slots(words: int, fpp: float) -> int:
+    """Slots that keep the false-positive rate of ``words`` words at ``fpp`` or less."""
+    words_per_slot = 32.0
+    while false_positive_rate(words_per_slot) > fpp:
+        words_per_slot *= 0.95
+    return math.ceil(max(1, words) / words_per_slot)
 
-def _positions(token: Column, num_bits: int, num_hashes: int) -> list[Column]:
-    return _positions_of_hash(F.xxhash64(token), num_bits, num_hashes)
 
+def _slot_and_bits(token: Column, num_slots: int) -> tuple[Column, Column]:
+    """The slot of a token and the bits that it sets there, from one 64-bit hash."""
+    h = F.xxhash64(token)
+    places = [F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(BITS_PER_WORD)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("bigint"), p) for p in places])
+    return F.shiftrightunsigned(h, 6 * BITS_PER_WORD) % num_slots, bits
 
-def _positions_of_hash(h: Column, num_bits: int, num_hashes: int) -> list[Column]:
-    h1 = h.bitwiseAND(F.lit(0xFFFFFFFF))
-    h2 = F.shiftrightunsigned(h, 32)
-    return [F.pmod(h1 + F.lit(i) * h2, F.lit(num_bits)) for i in range(num_hashes)]
 
+def bloom_build(hot_words: DataFrame, fpp: float = 0.005, expected_items: int | None = None) -> DataFrame:
+    """The filter of the hot word list as a table: ``slot, bits, num_slots, spaced_words``.
 
-def bloom_build(spark: SparkSession, hot_words: DataFrame, fpp: float = 0.005,
-                expected_items: int | None = None) -> DataFrame:
-    """Build the filter of the hot word list as a one-row DataFrame.
-
-    The bits are set by a grouped ``bit_or`` per 64-bit slot; only the final row, whose size is
-    fixed by ``num_bits``, is assembled in one task.
+    The list may have any length: a word goes to one slot, and the slots stay spread over the table.
+    Slots that no word goes to have no row.
     """
     keys = distinct_word_keys(hot_words)
-    if expected_items is None:
-        expected_items = keys.count()
-    num_bits, num_hashes = bloom_parameters(expected_items, fpp)
-    pos = keys.select(F.explode(F.array(*_positions(F.col("key"), num_bits, num_hashes)))
-                      .alias("pos"))
-    slots = pos.groupBy((F.col("pos") / 64).cast("int").alias("slot")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"),
-                                 (F.col("pos") % 64).cast("int")))
-        .alias("bits"))
-    dense = (spark.range(num_bits // 64).select(F.col("id").cast("int").alias("slot"))
-             .join(slots, "slot", "left")
-             .select("slot", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")))
-    spaced = keys.where(F.col("key").contains(IN_TOKEN_SPACE)).limit(1).count() > 0
-    return dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("slot", "bits"))),
-                                 lambda e: e["bits"]).alias("bitmap")) \
-        .select(F.lit(num_bits).cast("bigint").alias("num_bits"),
-                F.lit(num_hashes).alias("num_hashes"), "bitmap",
-                F.lit(spaced).alias("spaced_words"))
-
-
-def bloom_might_contain(token_hash: Column, bitmap: Column, num_bits: int,
-                        num_hashes: int) -> Column:
-    """Whether every bit of a token (given by its xxhash64) is set."""
-    cond = None
-    for p in _positions_of_hash(token_hash, num_bits, num_hashes):
-        bit = F.bit_get(F.get(bitmap, (p / 64).cast("int")), (p % 64).cast("int")) == 1
-        cond = bit if cond is None else cond & bit
-    return cond
+    num_slots = filter_slots(keys.count() if expected_items is None else expected_items, fpp)
+    slot, bits = _slot_and_bits(F.col("key"), num_slots)
+    return (keys.select(slot.alias("slot"), bits.alias("bits")).groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+            .select("slot", "bits", F.lit(num_slots).cast("bigint").alias("num_slots"),
+                    F.lit(has_spaced_words(hot_words)).alias("spaced_words")))
 
 
 def bloom_select(comments: DataFrame, bloom: DataFrame, text_col: str = "text",
-                 verify_words: DataFrame | None = None) -> DataFrame:
+                 max_attached_slots: int = MAX_ATTACHED_SLOTS) -> DataFrame:
     """Comments with a token the filter may contain: every true match, plus false positives at
-    about the filter's rate per distinct token.  Each input row appears at most once.  With
-    ``verify_words`` (the hot word table), candidates are checked exactly as well."""
-    params = bloom.select("num_bits", "num_hashes", "spaced_words").first()
-    num_bits, num_hashes = int(params["num_bits"]), int(params["num_hashes"])
-    tokens = F.array_remove(F.array_distinct(token_column(text_col, bool(params["spaced_words"]))), "")
-    # Each token is hashed once; the bitmap is attached once per row from a scalar subquery,
-    # so the probe lambda reads a column rather than a subquery.
-    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
-    hit = F.exists(hashes, lambda h: bloom_might_contain(h, F.col("_bloom_bitmap"), num_bits,
-                                                         num_hashes))
-    chosen = (comments.withColumn("_bloom_bitmap", bloom.select("bitmap").scalar())
-              .where(F.col(text_col).isNotNull() & hit).drop("_bloom_bitmap"))
-    if verify_words is None:
-        return chosen
-    return exact_select(comments.sparkSession, chosen, verify_words, text_col)
+    about the filter's rate per distinct token.  Each input row appears once.
+
+    A small filter is attached to every task.  A larger one meets the comments' distinct tokens slot by
+    slot, which never sends it to one place; rows that share an ``id`` are then copies.
+    """
+    params = bloom.select("num_slots", "spaced_words").first()
+    if params is None:
+        return comments.where(F.lit(False))
+    num_slots = params["num_slots"]
+    tokens = F.filter(F.array_distinct(token_column(text_col, params["spaced_words"])), lambda t: t != "")
+    if num_slots <= max_attached_slots:
+        whole = bloom.sparkSession.range(num_slots).join(bloom, F.col("id") == F.col("slot"), "left").agg(
+            F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("slots"))
+
+        def may_hold(token: Column) -> Column:
+            slot, bits = _slot_and_bits(token, num_slots)
+            return F.get("_bloom_bits", slot.cast("int")).bitwiseAND(bits) == bits
+
+        return (comments.withColumn("_bloom_bits", whole.select("slots.bits").scalar())
+                .where(F.exists(tokens, may_hold)).drop("_bloom_bits"))
+    slot, bits = _slot_and_bits(F.col("token"), num_slots)
+    probes = comments.select("id", F.explode(tokens).alias("token")).select("id", slot.alias("slot"), bits.alias("probe"))
+    hits = probes.join(bloom.select("slot", "bits"), "slot").where(F.col("bits").bitwiseAND(F.col("probe")) == F.col("probe"))
+    return comments.join(hits.select("id").distinct(), "id", "left_semi").select(*comments.columns)
 
 
 def bounded_word_list(keys: DataFrame, limit: int) -> list[str]:

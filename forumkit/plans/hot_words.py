@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from forumkit.operators import hot_words as hw
 from forumkit.plans._common import comments, hot_words, stored, write_table
@@ -25,8 +25,8 @@ WHERE user_id IS NOT NULL GROUP BY user_id
 
 def hot_word_bloom_build(spark: SparkSession, data_dir: str, out: str | None = None,
                          fpp: float = 0.005) -> DataFrame:
-    """The filter of the hot word list, stored as a one-row table and read back."""
-    return stored(spark, hw.bloom_build(spark, hot_words(spark, data_dir), fpp), "hot_word_bloom",
+    """The filter of the hot word list, stored as a table of slots and read back."""
+    return stored(spark, hw.bloom_build(hot_words(spark, data_dir), fpp), "hot_word_bloom",
                   path=out)
 
 
@@ -34,12 +34,8 @@ def hot_word_comments(spark: SparkSession, data_dir: str, out: str | None = None
                       fpp: float = 0.005) -> DataFrame:
     """Build and store the filter, select through it and write the selected rows unchanged."""
     out = out or run_dir(spark, "hot_word_comments")
-    write_table(hw.bloom_build(spark, hot_words(spark, data_dir), fpp), f"{out}/bloom")
-    bloom = spark.read.parquet(f"{out}/bloom")
-    # A filter of the largest size may be too small for its words to keep the rate.
-    full = bloom.where(F.col("num_bits") >= hw.MAX_BLOOM_BITS).count() > 0
-    selected = hw.bloom_select(comments(spark, data_dir), bloom,
-                               verify_words=hot_words(spark, data_dir) if full else None)
+    write_table(hw.bloom_build(hot_words(spark, data_dir), fpp), f"{out}/bloom")
+    selected = hw.bloom_select(comments(spark, data_dir), spark.read.parquet(f"{out}/bloom"))
     write_table(selected, f"{out}/selected")
     return spark.read.parquet(f"{out}/selected")
 

@@ -82,13 +82,10 @@ def test_approx_median_rank_bound(spark, data_dir):
 def test_bloom_filter_contains_every_hot_word(spark, data_dir):
     from pyspark.sql import functions as F
     from forumkit.functions import hot_word_key
-    from forumkit.operators.hot_words import bloom_might_contain
-    bloom = h.hot_word_bloom_build(spark, data_dir)
-    row = bloom.first()
-    words = h.hot_words(spark, data_dir).select(hot_word_key("word").alias("k")).where("k IS NOT NULL")
-    probe = words.withColumn("_bm", F.lit(row["bitmap"])).select(
-        bloom_might_contain(F.xxhash64("k"), F.col("_bm"), row["num_bits"], row["num_hashes"]).alias("hit"))
-    assert all(r["hit"] for r in probe.collect())
+    from forumkit.operators.hot_words import bloom_select
+    words = h.hot_words(spark, data_dir).where(hot_word_key("word").isNotNull()).select(
+        F.monotonically_increasing_id().alias("id"), F.col("word").alias("text"))
+    assert bloom_select(words, h.hot_word_bloom_build(spark, data_dir)).count() == words.count() > 0
 
 
 def test_bloom_job_has_no_false_negatives_and_bounded_false_positives(spark, data_dir):

@@ -35,7 +35,7 @@ def test_text_files_become_tables_for_the_jobs(spark, scratch):
     joined = joins.keyed_merge_join_outer(spark, data).collect()
     assert Counter(map(tuple, joined)) == Counter(
         [("Ann\t5", "hi"), ("Ann\t5", "yo"), ("Bo\t7", None), (None, "")])
-    assert hot_words.hot_word_bloom_build(spark, data).count() == 1
+    assert hot_words.hot_word_bloom_build(spark, data).columns == ["slot", "bits", "num_slots", "spaced_words"]
 
     words = text_files.ingest_hot_words(spark, paths["words.txt"], f"{scratch}/words")
     assert sorted(r["word"] for r in words.collect()) == ["C++ ", "spark"]

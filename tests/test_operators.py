@@ -140,9 +140,22 @@ def test_bloom_and_exact_hot_words(spark):
     exact = sorted(r["id"] for r in hw.exact_select(spark, comments, words).collect())
     assert exact == [1, 4]
     assert sorted(r["id"] for r in hw.exact_select(spark, comments, words, max_literal_words=0).collect()) == exact
-    bloom = hw.bloom_build(spark, words)
+    bloom = hw.bloom_build(words)
     assert set(exact) <= {r["id"] for r in hw.bloom_select(comments, bloom).collect()}
-    assert sorted(r["id"] for r in hw.bloom_select(comments, bloom, verify_words=words).collect()) == exact
+    assert hw.bloom_select(comments, hw.bloom_build(words.where("word = ''"))).count() == 0
+
+
+def test_long_word_lists_keep_their_error_rate(spark):
+    # Made-up words: half of them are hot, and each comment holds one word.
+    letters = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    words = spark.range(60_000).select("id", letters.alias("word"))
+    comments = words.select(F.col("id") + 1, F.concat_ws(" ", F.lit("4!"), "word").alias("text")).toDF("id", "text")
+    bloom = hw.bloom_build(words.where("id % 2 = 0").drop("id"), fpp=0.01)
+    attached = {r["id"] - 1 for r in hw.bloom_select(comments, bloom).collect()}
+    joined = {r["id"] - 1 for r in hw.bloom_select(comments, bloom, max_attached_slots=0).collect()}
+    assert attached == joined >= set(range(0, 60_000, 2))
+    assert 0.005 < (len(attached) - 30_000) / 30_000 < 0.012
+    assert [hw.false_positive_rate(n / hw.filter_slots(n, rate)) <= rate for n in (1, 10**9) for rate in (0.1, 1e-5)] == [True] * 4
 
 
 def test_hot_words_with_spaces_match_cleaned_tokens(spark):
@@ -152,7 +165,7 @@ def test_hot_words_with_spaces_match_cleaned_tokens(spark):
                                    (3, 1, 0, "ab", "2015-01-01T00:00:00.000", 1, None)])
     words = spark.createDataFrame([("a b",), ("ab",)], "word string")
     assert sorted(r["id"] for r in hw.exact_select(spark, comments, words).collect()) == [1, 3]
-    bloom = hw.bloom_build(spark, words)
+    bloom = hw.bloom_build(words)
     assert {1, 3} <= {r["id"] for r in hw.bloom_select(comments, bloom).collect()}
 
 
@@ -161,7 +174,7 @@ def test_bloom_has_no_false_negatives_and_bounded_false_positives(spark, sf001):
     from forumkit.plans._common import comments, hot_words
     c, w = comments(spark, sf001), hot_words(spark, sf001)
     exact = hw.exact_select(spark, c, w)
-    chosen = hw.bloom_select(c, hw.bloom_build(spark, w))
+    chosen = hw.bloom_select(c, hw.bloom_build(w))
     assert exact.exceptAll(chosen).count() == 0
     extra = chosen.exceptAll(exact).count()
     non_matching = c.where(F.col("text").isNotNull()).exceptAll(exact)
