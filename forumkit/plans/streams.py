@@ -65,3 +65,18 @@ def unanswered_question_stream(spark: SparkSession, data_dir: str, state: str |
     table, checkpoint = _folders(spark, "unanswered_question_stream", state)
     stream = st.read_post_line_stream(spark, _source(data_dir, "post_dump_lines"), max_files)
     return st.unanswered_question_stream(spark, stream, table, checkpoint)
+
+
+def user_visit_stream(spark: SparkSession, data_dir: str, state: str | None = None, max_files: int | None = None) -> DataFrame:
+    table, checkpoint = _folders(spark, "user_visit_stream", state)
+    said = st.read_comment_stream(spark, _source(data_dir, "forum_comments"), max_files)
+    lines = st.read_post_line_stream(spark, _source(data_dir, "post_dump_lines"), max_files)
+    return st.user_visit_stream(spark, said, lines, table, checkpoint)
+
+
+def question_answer_stream(spark: SparkSession, questions: str, answers: str, state: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Pairs of questions and answers from two folders of typed posts."""
+    table, checkpoint = _folders(spark, "question_answer_stream", state)
+    return st.question_answer_stream(spark, st.read_post_stream(spark, questions, max_files),
+                                     st.read_post_stream(spark, answers, max_files), table, checkpoint)
