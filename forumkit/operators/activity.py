@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from forumkit.functions import render_report_date
+from forumkit.functions import render_report_date, state_label
 from forumkit.operators.comments import valid_comment_rows
 
 ACTIVITY_COLUMNS = ["user_id", "min_date", "max_date", "comment_count"]
@@ -91,3 +91,16 @@ def commenter_retention(comments: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("months_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
     return active.select("cohort_month", "months_later", size.alias("cohort_size"), "active_users",
                          (F.col("active_users") / size).alias("retention"))
+
+
+def activity_subtotals(comments: DataFrame, versions: DataFrame) -> DataFrame:
+    """``year, month, state, comment_count, commenter_count`` with the subtotals over any of the first three,
+    which are then null.
+
+    Comments are counted per author and month before they meet the authors' states and are added up.
+    """
+    monthly = (valid_comment_rows(comments).groupBy(
+        "user_id", F.year("creation_date").alias("year"), F.month("creation_date").alias("month")).agg(F.count(F.lit(1)).alias("n")))
+    states = versions.select(F.col("id").alias("user_id"), state_label("location").alias("state"))
+    return (monthly.join(states, "user_id").cube("year", "month", "state")
+            .agg(F.sum("n").alias("comment_count"), F.count_distinct("user_id").alias("commenter_count")))

@@ -13,7 +13,7 @@ def dangling_rows(references: dict[str, tuple[DataFrame, str, DataFrame]]) -> Da
     ``references`` maps a name to the referring table, its column and a table of target ids.
     """
     def dangling(name: str, table: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-        ids = targets.select(F.col("id").alias("_target")).where(F.col("_target").isNotNull()).distinct()
+        ids = targets.select(F.col("id").alias("_target")).where(F.col("_target").isNotNull())
         return (table.where(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("_target"), "left_anti")
                 .select(F.lit(name).alias("reference"), F.col(column).alias("value"),
                         F.to_json(F.struct(*table.columns)).alias("row")))

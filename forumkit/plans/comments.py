@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from forumkit.operators import activity as act
 from forumkit.operators import comments as com
 from forumkit.operators import lengths as ln
+from forumkit.operators import summaries
 from forumkit.plans._common import (comments, sql_instant, sql_utf16_length, stored,
                                     write_table)
 from forumkit.session import run_dir
+from forumkit.sinks.snapshots import AppendTable
 from forumkit.sinks.text import read_lines, write_lines
 
 _VALID = f"user_id IS NOT NULL AND {sql_instant('creation_date')} IS NOT NULL"
@@ -202,3 +204,18 @@ def anonymized_comments(spark: SparkSession, data_dir: str, secret: str | None =
     own, so its pseudonyms match no other copy's."""
     shared = com.anonymized_comments(comments(spark, data_dir), secret or secrets.token_hex(32))
     return stored(spark, shared, "anonymized_comments", path=out)
+
+
+ROLLING_ACTIVE_COMMENTERS_SQL = f"""
+WITH c AS (SELECT DISTINCT user_id, CAST({sql_instant('creation_date')} AS DATE) AS day FROM forum_comments WHERE {_VALID})
+SELECT d.day, count(DISTINCT user_id) AS active_commenters
+FROM (SELECT DISTINCT day FROM c) d JOIN c ON c.day BETWEEN d.day - 29 AND d.day GROUP BY d.day
+"""
+
+
+def rolling_active_commenters(spark: SparkSession, data_dir: str, days: int = 30, path: str | None = None) -> DataFrame:
+    """About how many users commented in the 30 days up to each day, from the daily summaries stored at ``path``,
+    to which these comments are added."""
+    table = AppendTable(spark, path or run_dir(spark, "daily_commenters"))
+    summaries.add_summaries(spark, table, comments(spark, data_dir))
+    return summaries.rolling_active(table.read(), days)

@@ -9,7 +9,8 @@ from forumkit.functions import (CORRECTED_STATE_CODES, HISTORICAL_STATE_CODES, s
                                 strict_int)
 from forumkit.operators import ordering as order_ops
 from forumkit.operators import users as uo
-from forumkit.operators.activity import user_activity
+from forumkit.operators.activity import activity_subtotals, user_activity
+from forumkit.operators.names import similar_names
 from forumkit.plans._common import (comments, sql_instant, sql_int, sql_user_versions, stored,
                                     users, write_table)
 from forumkit.session import run_dir
@@ -248,3 +249,22 @@ def comments_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_comments_by_author_location(spark, data_dir)
             .where(F.col("location").isNotNull() & (F.col("location") != ""))
             .groupBy("location").agg(F.sum("n").cast("bigint").alias("comment_count")))
+
+
+COMMENT_ACTIVITY_SUBTOTALS_SQL = f"""
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, state, count(*) AS comment_count,
+       count(DISTINCT user_id) AS commenter_count
+FROM (SELECT c.user_id, {sql_instant('c.creation_date')} AS day, {_sql_state('v.location', _CODES_SQL)} AS state
+      FROM forum_comments c JOIN ({LATEST_USER_VERSIONS_SQL}) v ON v.id = c.user_id)
+WHERE day IS NOT NULL GROUP BY CUBE (year(day), month(day), state) HAVING count(*) > 0
+"""
+
+
+def comment_activity_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments and distinct commenters by year, month and state of the author, with all subtotals."""
+    return activity_subtotals(comments(spark, data_dir), uo.latest_user_versions(users(spark, data_dir)))
+
+
+def similar_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display names that differ by a single typing error, to find double accounts and impostors."""
+    return similar_names(users(spark, data_dir))
