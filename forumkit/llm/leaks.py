@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 #: A number is one word with its decimals and thousands.
 WORD = re.compile(r"\d+(?:[.,]\d+)*[^\W_]*|[^\W_]+")
 NUMBER, NAME, UNIT, UNKNOWN = 1, 2, 3, 0
-UNITS = frozenset(
-    "mm cm km mg kg lb lbs ml inches feet foot yards miles mile meters metres kilometers kilometres grams kilograms "
-    "pounds ounces tons tonnes liters litres gallons seconds minutes hours days weeks months years dollars euros cents "
-    "percent degrees".split())
+#: Units in English, French, German and Spanish, with their further forms.
+UNITS = {form: forms.split()[0] for forms in (
+    "mm", "cm", "km", "mg", "kg", "ml", "lb lbs", "inch inches", "foot feet", "yard yards", "mile miles",
+    "meter meters metre metres metern mètre mètres metro metros", "gram grams gramme grammes gramm gramo gramos",
+    "kilometer kilometers kilometre kilometres kilomètre kilomètres kilómetro kilómetros",
+    "kilogram kilograms kilogramme kilogrammes kilogramm kilogramo kilogramos", "pound pounds", "ounce ounces",
+    "ton tons tonne tonnes tonnen tonelada toneladas", "liter liters litre litres litern litro litros", "gallon gallons",
+    "second seconds seconde secondes sekunde sekunden segundo segundos", "minute minutes minuten minuto minutos",
+    "hour hours heure heures stunde stunden hora horas", "day days jour jours tage tagen día días",
+    "week weeks semaine semaines woche wochen semana semanas", "month months mois monat monate monaten meses",
+    "year years année années jahr jahre jahren año años", "dollar dollars dólar dólares", "euro euros", "cent cents",
+    "percent prozent", "degree degrees degré degrés grad grados") for form in forms.split()}
 WINDOW = 5
 COVERAGE = 0.75
 #: A match is certain from so many different words in common, or so many letters in them.
@@ -111,7 +119,8 @@ class Templates(dict):
         for item, places in hits.items():
             share = len(places) / self.total[item]
             if share >= COVERAGE and (slots := self.slots(item, words, numbers, places)) is not None:
-                common = {w.lower() for w in self.words[item] if slots.get(w.lower(), w.lower()) == w.lower()}
+                words_in = {UNITS.get(w.lower(), w.lower()) for w in self.words[item]}
+                common = {w for w in words_in if slots.get(w, w) == w}
                 found.append((item, share, any(a != b for a, b in slots.items()), is_certain(common)))
         return sorted(found)
 
@@ -149,7 +158,7 @@ class Templates(dict):
         there = numbers[low:max(0, start + len(template) + slack)].tolist()
         for i, at, n in SequenceMatcher(None, template, there, autojunk=False).get_matching_blocks():
             for k in range(n if n >= WINDOW else 0):
-                old, new = question[i + k].lower(), words[low + at + k].lower()
+                old, new = (UNITS.get(w, w) for w in (question[i + k].lower(), words[low + at + k].lower()))
                 if template[i + k] <= UNIT and values.setdefault(old, new) != new:
                     return None
         return values
