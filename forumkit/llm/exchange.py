@@ -51,8 +51,9 @@ def shared_keys(chunks: DataFrame, ranges: int, keys: Callable[[pa.Table], Itera
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         found = np.sort(np.concatenate([np.empty(0, np.uint64), *keys(rows)]))
         found = found[np.append(np.ones(min(2, len(found)), bool), found[2:] != found[:-2])]
-        ends = np.searchsorted(found, [(i << BITS) // ranges for i in range(ranges)] + [1 << BITS])
-        parts = [(i, pack(found[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
+        place = (found >> np.uint64(BITS - 32)) * np.uint64(ranges) >> np.uint64(32)
+        begins = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
+        parts = [(int(place[a]), pack(found[a:b])) for a, b in zip(begins, np.append(begins, len(found))[1:], strict=True)]
         return pa.table({"range": pa.array([i for i, _ in parts], pa.int32()),
                          "chunk": pa.array([key[0].as_py()] * len(parts), pa.int64()),
                          "keys": pa.array([blob for _, blob in parts], pa.binary())})
