@@ -184,7 +184,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     groups = connected_components(_links(sets)).withColumnRenamed("node", "digest")
     members = described.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest"))
-    first = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
+    # Stored, so that a component of very many documents can be split in the join.
+    first = reliable_checkpoint(spark, members.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("first")))
     return members.join(first, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id"))
         .otherwise(F.col("first")).alias("component_id"))

@@ -113,6 +113,15 @@ def test_leaks_with_other_names_at_sentence_starts():
     assert [x[:3] for x in found] == [(1, 1.0, True)]
 
 
+@pytest.mark.parametrize("item,changed", [
+    ("A car drives 60 km in 1 hour. How far does it get in 5 hours if it never stops?",
+     "A car drives 90 km in 2 hours. How far does it get in 1 hour if it never stops?"),
+    ("The pen costs 1 dollar and the red book on the table costs 7 dollars.", "The pen costs 3 dollars and the red book on the table costs 9 dollars."),
+    ("Der Zug fährt 3 Stunden und hält dann 1 Minute in der Stadt am See.", "Der Zug fährt 1 Stunde und hält dann 5 Minuten in der Stadt am See.")])
+def test_leaks_with_units_in_other_forms(item, changed):
+    assert [x[:3] for x in leaks.Templates([(1, item)]).leaks(changed)] == [(1, 1.0, True)]
+
+
 def test_short_items_are_certain_only_with_distinctive_words():
     items = [(1, "Yes"), (2, "42"), (3, "Photosynthesis requires chlorophyll"), (4, "Paris Rome 7 Oslo Bern Kyiv")]
     find = leaks.Templates(items).leaks
