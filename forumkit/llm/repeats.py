@@ -2,8 +2,8 @@
 
 Every string of 50 bytes is filed under the least hash among its 24-byte pieces. Equal strings have
 the same least piece, and neighbouring strings mostly share theirs, so a text falls into short runs.
-Only runs whose piece occurs in other documents are compared, byte for byte: each run is sent once per
-chunk with its bytes, and the answer names the first document that has each of its strings.
+Only runs whose piece occurs in other documents are compared, by 64-bit hashes of their strings: each run is
+sent once per chunk with its bytes, and the answer names the first document that has each of its strings.
 """
 
 from collections.abc import Iterator
