@@ -15,13 +15,13 @@ import argparse
 import inspect
 import sys
 
-from forumkit.plans import comments, discussions, hot_words, joins, posts, readings, streams, users
+from forumkit.plans import comments, discussions, hot_words, joins, posts, readings, streams, timeline, users
 from forumkit.plans.text_files import write_text_tables
 from forumkit.session import build_session
 from forumkit.sinks.text import write_delimited_text
 from forumkit.sources.xml_tables import write_export_tables
 
-JOB_MODULES = (comments, discussions, hot_words, joins, posts, readings, streams, users)
+JOB_MODULES = (comments, discussions, hot_words, joins, posts, readings, streams, timeline, users)
 
 
 def jobs() -> dict:
