@@ -12,6 +12,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,18 +89,19 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     names = list(prototypes)
     table = np.array([prototypes[n] for n in names]).reshape(len(names), DIMENSIONS)
 
+    def nearest(text: str | None) -> tuple[str, float]:
+        own = profile(text) if names else None
+        if own is None:
+            return UNDETERMINED, 0.0
+        cosines = table @ own
+        i = int(cosines.argmax())
+        return names[i], float(min(1.0, max(0.0, cosines[i])))
+
     @F.pandas_udf("lang string, score double")
-    def best(texts: pd.Series) -> pd.DataFrame:
-        found = []
-        for t in texts:
-            own = profile(t) if names else None
-            if own is None:
-                found.append((UNDETERMINED, 0.0))
-            else:
-                cosines = table @ own
-                i = int(cosines.argmax())
-                found.append((names[i], float(min(1.0, max(0.0, cosines[i])))))
-        return pd.DataFrame(found, columns=["lang", "score"])
+    def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
+        pa.default_memory_pool().release_unused()  # an idle worker would keep it
 
     return best(text)
 

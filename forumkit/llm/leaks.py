@@ -9,14 +9,18 @@ value of the document.
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumkit.session import reliable_checkpoint
+
 #: A number is one word with its decimals and thousands.
 WORD = re.compile(r"\d+(?:[.,]\d+)*[^\W_]*|[^\W_]+")
 NUMBER, NAME, UNIT, UNKNOWN = 1, 2, 3, 0
@@ -36,9 +40,10 @@ WINDOW = 5
 COVERAGE = 0.75
 #: A match is certain from so many different words in common, or so many letters in them.
 CERTAIN_WORDS, CERTAIN_LETTERS = 5, 20
-#: Words of benchmark text that one pass over the documents looks for. A larger benchmark takes
-#: several passes, so what a task holds stays bounded.
-PASS_WORDS = 2_000_000
+#: Words of benchmark text that one pass over the documents looks for; their templates take about
+#: 110 MB. A larger benchmark takes several passes, one after the other, so what a task and
+#: the driver hold stays bounded.
+PASS_WORDS = 200_000
 
 
 def is_certain(common: set[str]) -> bool:
@@ -164,32 +169,53 @@ class Templates(dict):
         return values
 
 
-def find_leaks(text: Column, benchmark: DataFrame) -> Column:
-    """The benchmark items in a whole text, as an array of structs: item_id, share, other_values, certain.
+def _finder(items: list[tuple[int, str]]) -> Callable[[Column], Column]:
+    """Finds these benchmark items in a column of texts."""
+    @F.pandas_udf("array<struct<item_id: bigint, share: double, other_values: boolean, certain: boolean>>")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        templates = Templates(items)
+        for texts in batches:
+            yield texts.map(lambda t: [dict(zip(("item_id", "share", "other_values", "certain"), x, strict=True))
+                                       for x in templates.leaks(t)])
+        pa.default_memory_pool().release_unused()  # an idle worker would keep it
 
-    An item counts from a share of 0.75 of its template's windows of five words. An item of fewer
-    words must stand there as it is. A match of few and short words, such as the item "Yes", is not
-    certain: it says little about where the text comes from. Items without words or without an id
-    are never found; null and empty texts hold none. Repeated items count once.
-    """
-    sizes = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = sizes // (5 * PASS_WORDS) + 1
-    kind = "array<struct<item_id: bigint, share: double, other_values: boolean, certain: boolean>>"
+    return find
 
-    def one_pass(number: int) -> Column:
+
+def _passes(benchmark: DataFrame) -> Iterator[Callable[[Column], Column]]:
+    """A finder for each part of the benchmark. Only the part asked for is read."""
+    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    passes = size // (5 * PASS_WORDS) + 1
+    for number in range(passes):
         items = (benchmark.where("item_id is not null and text is not null")
                  .where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
                  .groupBy("item_id").agg(F.min("text").alias("text")).collect())
-        rows = sorted((r["item_id"], r["text"]) for r in items)
-        made: list[Templates] = []
+        yield _finder(sorted((r["item_id"], r["text"]) for r in items))
 
-        @F.pandas_udf(kind)
-        def search(texts: pd.Series) -> pd.Series:
-            if not made:
-                made.append(Templates(rows))
-            return texts.map(lambda t: [dict(zip(("item_id", "share", "other_values", "certain"), x, strict=True))
-                                        for x in made[0].leaks(t)])
 
-        return search(text)
+def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The benchmark items that whole documents hold: doc, item_id, share, other_values, certain.
 
-    return reduce(F.concat, [one_pass(i) for i in range(passes)])
+    An item counts from a share of 0.75 of its template's windows of five words. An item of fewer
+    words must stand there as it is. A match of few and short words, such as the item "Yes", is not
+    certain: it says little about where the text comes from. Items without words or without an id
+    are never found; null and empty texts hold none. Repeated items count once, repeated documents
+    each have their rows. ``doc`` has the columns of ``documents``.
+    """
+    doc = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc")
+    parts: list[DataFrame] = []
+    for find in _passes(benchmark):
+        if parts:
+            parts[-1] = reliable_checkpoint(documents.sparkSession, parts[-1])
+        parts.append(documents.select(doc, F.explode(find(F.col("text"))).alias("leak")).select("doc", "leak.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no item of the benchmark for certain, as ``find_leaks`` tells; null and
+    empty texts stay. Each pass takes what the one before it left."""
+    for number, find in enumerate(_passes(benchmark)):
+        if number:
+            documents = reliable_checkpoint(documents.sparkSession, documents)
+        documents = documents.where(~F.exists(find(F.col("text")), lambda leak: leak["certain"]))
+    return documents

@@ -59,9 +59,8 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
-    found = leaks.find_leaks(F.col("text"), _table(spark, data_dir, "benchmark"))
-    return _table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("leak")).select(
-        "doc_id", "leak.item_id", "leak.share", "leak.other_values", "leak.certain")
+    found = leaks.find_leaks(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc.doc_id", "item_id", "share", "other_values", "certain")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,9 +95,21 @@ def test_leaks_found_with_other_values_and_clean_texts_left(spark):
     changed = item.replace("120", "95").replace("Anna", "Otto").replace("Paris", "Rome")
     mixed_up = "He said that Anna met 3 people and " + item.replace("travels", "goes slowly some").replace("waits", "is")
     rows = [(1, "So: " + item.upper()), (2, changed), (3, None), (4, ""), (5, "A train leaves the town at noon."), (6, mixed_up)]
-    found = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", leaks.find_leaks(F.col("text"), bench).alias("l"))
-    got = {r["doc_id"]: [(x["item_id"], x["other_values"]) for x in r["l"]] for r in found.collect()}
-    assert got == {1: [(7, False)], 2: [(7, True)], 3: [], 4: [], 5: [], 6: []}
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert sorted((r["doc"]["doc_id"], r["item_id"], r["other_values"]) for r in found.collect()) == [(1, 7, False), (2, 7, True)]
+
+
+def test_a_large_benchmark_takes_several_passes(spark, monkeypatch):
+    rng = random.Random(4)
+    items = [(i, " ".join("".join(rng.choices("etaoins", k=6)) for _ in range(12))) for i in range(30)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    texts = spark.createDataFrame([(i, f"{t} and {items[i - 1][1]}" if i % 3 else None) for i, t in items]
+                                  + [(99, "Nothing of it is here.")], "doc_id long, text string")
+    expected = sorted((i, j) for i, _ in items if i % 3 for j in (i, items[i - 1][0]))
+    monkeypatch.setattr(leaks, "PASS_WORDS", 150)
+    assert len(list(leaks._passes(bench))) == 4
+    assert sorted((r["doc"]["doc_id"], r["item_id"]) for r in leaks.find_leaks(texts, bench).collect()) == expected
+    assert sorted(r["doc_id"] for r in leaks.without_leaks(texts, bench).collect()) == [*range(0, 30, 3), 99]
 
 
 @pytest.mark.parametrize("item", ["What is 12 + 7 * 3 - 4 + 9 + 6", "The mean of 3.5, 4.25, 7.5 and 1,200 is what we want."])
