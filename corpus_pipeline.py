@@ -28,8 +28,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark for certain."""
-    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return docs.where(~F.exists(leaks.find_leaks(F.col("text"), benchmark), lambda leak: leak["certain"]))
+    return leaks.without_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
