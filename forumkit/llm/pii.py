@@ -22,12 +22,23 @@ SYLLABLES = {"latin": "ba be da do el fa ga ha jo ka la le lo ma mi na no ra ri
 ENDINGS = {("latin", "f"): ("na", "la", "ria", "sa"), ("latin", "m"): ("n", "r", "rd", "s"),
            ("cyrillic", "f"): ("на", "ла", "рия", "са"), ("cyrillic", "m"): ("н", "р", "рд", "с")}
 
+#: What stands before and after a secret and stays: a password's or key's label, the frame of a private
+#: key and the first letters of a signed token.
+LABEL = (r"(?=[PpAaSsCc])(?i:password|passwd|passphrase|pwd|api[_-]?key|secret[_-]?key|access[_-]?key|access[_-]?token"
+         r"|auth[_-]?token|client[_-]?secret)[\"']?\s?[=:]\s?[\"']?")
+KEY_BEGIN, KEY_END = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", r"-----END [A-Z ]{0,20}PRIVATE KEY-----"
+SECRET_BEGIN, SECRET_END = rf"^(?:{LABEL}|{KEY_BEGIN}|eyJ)", rf"{KEY_END}$"
+
 #: Patterns by type, tried in this order at every place of a text. None has a capturing group, and no group
 #: repeats without bound, as each further time would take a place on the matcher's stack.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,127}\p{L}{2,}",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:AKIA|ASIA)[0-9A-Z]{16})(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:AKIA|ASIA)[0-9A-Z]{16}"
+              r"|eyJ[A-Za-z0-9]{6}[\w-]*+\.[\w-]{8,}+\.[\w-]{8,}+"
+              # A labelled value counts if it has a letter and a digit.
+              rf"|{LABEL}(?=[^\s\"'<>&,;]*\d)(?=[^\s\"'<>&,;]*[A-Za-z])[^\s\"'<>&,;]{{6,}}+)(?![\p{{L}}\p{{N}}])"
+              rf"|{KEY_BEGIN}[\\\s]*+[A-Za-z0-9]{{6}}[\w+/=\\\s]{{30,}}+{KEY_END}",
     "iban": r"(?<![\p{L}\p{N}])(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3}|[A-Z]{1,3})?"
             r"|NO\d{2} ?\d{4} ?\d{4} ?\d{3})(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,5}(?!\.?\d)"
@@ -42,7 +53,7 @@ PATTERNS = {
 }
 ENTITY = "|".join(PATTERNS.values())
 #: What every text with an entity holds. It tells most clean texts at a fraction of the cost.
-HINT = (r"@|\d[ .-]?\d|[0-9A-F]{16}|[0-9a-f]{16}|(?=[MHFSГ])(?:" + "|".join(FEMALE_TITLES + MALE_TITLES)
+HINT = (rf"@|\d[ .-]?\d|[0-9A-F]{{16}}|[0-9a-f]{{16}}|eyJ|{KEY_BEGIN}|{LABEL}" r"|(?=[MHFSГ])(?:" + "|".join(FEMALE_TITLES + MALE_TITLES)
         + r")\.? \p{Lu}")
 TITLE = "^(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + r")\.? "
 FEMALE = "^(?:" + "|".join(FEMALE_TITLES) + r")\.? "
@@ -61,6 +72,7 @@ def _core(entity: Column, kind: Column) -> Column:
     return (F.when(kind.isin("phone", "number"), F.regexp_replace(entity, r"\D", ""))
             .when(kind == "email", F.lower(entity))
             .when(kind == "iban", F.replace(entity, F.lit(" "), F.lit("")))
+            .when(kind == "secret", F.regexp_replace(F.regexp_replace(entity, SECRET_BEGIN, ""), SECRET_END, ""))
             .otherwise(entity))
 
 
@@ -162,7 +174,8 @@ def _surrogate_core(kind: Column, core: Column, key: str, attempt: Column) -> Co
             .when(core.rlike("^[0-9a-f]+$"), F.substring(F.repeat(digest, 1000), F.lit(1), F.length(core)))
             .when(kind == "iban", F.concat(F.substring(core, 1, 2), F.substring(
                 _same_characters(core, digest), F.lit(3), F.length(core))))
-            .otherwise(_same_characters(core, digest)))
+            # A short password has few values of its form, so late attempts are longer.
+            .otherwise(F.concat(_same_characters(core, digest), F.when(attempt >= 20, attempt.cast("string")).otherwise(""))))
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -195,6 +208,8 @@ def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
 
     return (F.when(kind.isin("phone", "number"), F.array_join(F.transform(F.split(entity, ""), digit), ""))
             .when(kind == "name", F.substring(surrogate, F.lit(2), F.length(surrogate)))
+            .when(kind == "secret", F.concat(F.regexp_extract(entity, SECRET_BEGIN, 0), surrogate,
+                                             F.regexp_extract(entity, SECRET_END, 0)))
             .when((kind == "iban") & entity.contains(" "),
                   F.trim(F.regexp_replace(surrogate, "(.{4})", "$1 "))).otherwise(surrogate))
 

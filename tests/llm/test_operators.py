@@ -226,6 +226,25 @@ def test_surrogates_for_national_formats(spark):
     assert [got[len(values) + i] for i in range(len(clean))] == [f"Use {v} now." for v in clean]
 
 
+def test_labelled_secrets_tokens_and_key_blocks(spark):
+    # These secrets are made up.
+    key = "\n".join(["MIIEow" + "aB3/+9xZ" * 7] * 3)
+    values = ["hunter22", "s3cr3t-Value!", "k9-0f3a", "hdr1hdr2hdr3.cGF5bG9hZDEy.c2lnbmF0dXJl_1", f"\n{key}\n", "z1" * 3000]
+    frames = ['password={}', 'DB_PASSWORD: "{}", next', "https://x.org/?api_key={}&page=2", "Bearer eyJ{} ok",
+              "-----BEGIN RSA PRIVATE KEY-----{}-----END RSA PRIVATE KEY-----", "pwd={} end"]
+    clean = ["Your password: please choose one.", "A password = os.environ", "-----BEGIN PRIVATE KEY-----", "eyJust a word"]
+    texts = [f.format(v) for f, v in zip(frames, values, strict=True)] + clean + ["password=hunter22;"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["text"] for r in pii.replace_entities(table, "key").select("doc.doc_id", "text").collect()}
+    for i, (frame, value) in enumerate(zip(frames, values, strict=True)):
+        before, after = frame.split("{}")
+        new = got[i].removeprefix(before).removesuffix(after)
+        assert got[i] == before + new + after and new != value
+        assert re.sub("[A-Za-z]", "x", re.sub(r"\d", "0", new)) == re.sub("[A-Za-z]", "x", re.sub(r"\d", "0", value))
+    assert [got[len(values) + i] for i in range(len(clean))] == clean
+    assert got[len(texts) - 1] == got[0] + ";"
+
+
 def test_names_keep_their_surrogates_within_a_text(spark):
     # These people are made up.
     rows = [(1, "Mr John Smith came. John Smith said that Smith's car and Mr Smith were late; Smithson was not."),
@@ -375,7 +394,8 @@ def test_profiles_of_rare_letters_and_long_texts(monkeypatch):
 def test_long_runs_of_every_pattern(spark):
     # Made-up text in the form of addresses, numbers and names, far longer than any real one.
     runs = ["a@" + "b." * 5000, "a." * 5000 + "@b.org", "1.2." * 5000, "ab12" * 5000, "DE12 " + "1234 " * 5000, "+1 " + "12 " * 9000,
-            "0" + "12 " * 9000, "1" * 30000, "Mr John " + "John " * 9000, "Mr " * 9000 + "A", "Mr" + " John" * 5000 + "-" * 5000]
+            "0" + "12 " * 9000, "1" * 30000, "Mr John " + "John " * 9000, "Mr " * 9000 + "A", "Mr" + " John" * 5000 + "-" * 5000,
+            "password=" * 5000, "pwd:" + "a1," * 9000, "eyJ" * 9000, "eyJabcdef" + "-." * 9000, "-----BEGIN PRIVATE KEY-----" * 3000]
     table = spark.createDataFrame(list(enumerate(runs)), "doc_id int, text string")
     got = pii.replace_entities(table, "key").select("text").collect()
     assert len(got) == len(runs) and not any("John" in r["text"] for r in got)
