@@ -69,9 +69,10 @@ def _compared(anchors: DataFrame, rows: DataFrame, counts: tuple[int, int], pick
     blocks, anchor_blocks = counts[0] // BLOCK_ROWS + 1, counts[1] // ANCHOR_ROWS + 1
 
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        # New names for equal columns, since both sides come from the same table.
+        # New names for equal columns, since both sides come from the same table. Both kinds of block number are
+        # longs, or equal ones would be shuffled to different tasks.
         return (df.select(*(F.col(c).alias(c) for c in df.columns), F.pmod(F.xxhash64("id"), F.lit(own_blocks)).alias(own))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long")))))
 
     def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
         found = []

@@ -42,6 +42,22 @@ def test_equals_all_pairs(spark, monkeypatch, spread, blocks):
     assert negatives.hard_negatives(table.limit(0), F.col("vec_id") % 3 == 0).count() == 0
 
 
+def test_blocks_in_tasks_of_their_own_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(negatives, "ANCHOR_ROWS", 20)
+    rng = random.Random(4)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(4)], i % 4) for i in range(150)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = negatives.hard_negatives(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"),
+                                       F.col("vec_id") % 3 == 0).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(map(tuple, got)) == sorted(plain(rows))
+
+
 @pytest.mark.parametrize("size", [3, 200, 70_000, 2**30])
 def test_packed_products_are_exact(size):
     rng = np.random.default_rng(1)
