@@ -95,3 +95,23 @@ def test_written_lines_read_back(spark, scratch):
     lines = p.write_raw_records(spark, data_dir, out=out)
     back = read_xml_dump_text(spark, out).select("line")
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def join_plan(spark, make) -> str:
+    """The plan of a result whose sides are too large to send to every task."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        return make()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_search_index_is_not_sorted_to_weigh_it(spark):
+    # Posts made up for the test.
+    posts = spark.createDataFrame([(1, 1, "B a b", None), (2, 2, None, "a"), (3, 3, None, None)],
+                                  "line_no long, id long, title string, body string")
+    plan = join_plan(spark, lambda: post_search_index(posts))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {tuple(r)[:3] for r in post_search_index(posts).collect()} == {("a", 1, 1), ("b", 1, 2), ("a", 2, 1)}
