@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, functions as F
 def dangling_rows(references: dict[str, tuple[DataFrame, str, DataFrame]]) -> DataFrame:
     """Rows whose value no target has: ``reference, value, row``, the row as JSON.
 
-    ``references`` maps a name to the referring table, its column and a table of target ids.
+    ``references`` maps a name to the referring table, its column and a table of target ids. The ids are looked
+    up by hash, so the referring rows, texts and all, aren't sorted.
     """
     def dangling(name: str, table: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-        ids = targets.select(F.col("id").alias("_target")).where(F.col("_target").isNotNull())
-        return (table.where(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("_target"), "left_anti")
+        ids = targets.select(F.col("id").alias("_target")).where(F.col("_target").isNotNull()).distinct()
+        return (table.where(F.col(column).isNotNull()).join(ids.hint("shuffle_hash"), F.col(column) == F.col("_target"), "left_anti")
                 .select(F.lit(name).alias("reference"), F.col(column).alias("value"),
                         F.to_json(F.struct(*table.columns)).alias("row")))
 

@@ -13,6 +13,7 @@ from forumkit.operators import hot_words as hw
 from forumkit.operators.comments import anonymized_comments
 from forumkit.operators.discussions import post_search_index
 from forumkit.operators.influence import user_influence
+from forumkit.operators.integrity import dangling_rows
 from forumkit.plans.hot_words import hot_word_comments_stored_filter
 from forumkit.plans.streams import comment_activity_stream
 from forumkit.sources.xml_dump import read_xml_dump_text, scan_xml_rows
@@ -115,3 +116,11 @@ def test_search_index_is_not_sorted_to_weigh_it(spark):
     plan = join_plan(spark, lambda: post_search_index(posts))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert {tuple(r)[:3] for r in post_search_index(posts).collect()} == {("a", 1, 1), ("b", 1, 2), ("a", 2, 1)}
+
+
+def test_referring_rows_are_not_sorted(spark):
+    rows = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "id long, user_id long")
+    people = spark.createDataFrame([(7,), (7,), (None,)], "id long")
+    plan = join_plan(spark, lambda: dangling_rows({"rows.user_id": (rows, "user_id", people)}))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r["value"] for r in dangling_rows({"rows.user_id": (rows, "user_id", people)}).collect()] == [8]
