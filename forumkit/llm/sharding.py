@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,7 +130,9 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     items = [(r["item"], r["bytes"]) for r in
              rows.groupBy("item").agg(F.sum("size").alias("bytes")).collect()]
     where = pack_into(items, shards)
-    packed = spark.createDataFrame(list(where.items()), "item long, shard int")
+    # An Arrow table reaches the executors as it is; a list would start further Python workers there to convert it.
+    packed = spark.createDataFrame(pa.table({"item": pa.array(list(where), pa.int64()),
+                                             "shard": pa.array(list(where.values()), pa.int32())}))
     return rows.join(F.broadcast(packed), "item").select("doc", "size", "shard")
 
 

@@ -270,6 +270,13 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, nothing):
     assert sharding.shard_documents(nothing).count() == 0
 
 
+def test_sharding_starts_no_python_workers(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 20).alias("text"))
+    assert sharding.shard_documents(docs, 4).select("shard").distinct().count() == 4
+    assert sharding.shard_documents(docs.limit(0), 4).count() == 0
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = random.Random(3)
     items = [(i, rng.randint(1, 60)) for i in range(3000)]
