@@ -103,7 +103,8 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
             yield pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
         pa.default_memory_pool().release_unused()  # an idle worker would keep it
 
-    return best(text)
+    # Otherwise Spark judges every text again in further workers to filter by the language found.
+    return best.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -47,3 +47,9 @@ def test_missing_languages_are_filled_and_columns_stay(stage_rows):
 
 def test_no_documents(stage_rows):
     assert all(result == [] for result in stage_rows([]).values())
+
+
+def test_each_language_is_told_once(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "the weather is fine", "en", "s", 1)], COLUMNS)
+    plan = corpus_pipeline.with_known_language(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
