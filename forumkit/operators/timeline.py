user_visits: add up half hours before lining up a user's actions

Symptom: user_visits shuffled over three times as much as it read.
Evidence: over 0.10 GB, 338 MB of shuffle written and 383 MB read; the plan had 25 exchanges, as two searches each cut every user's actions into hours and joined them back.
Fix: actions of a user within one half hour always belong to one visit, so they are summed first; what is left, at most two rows an hour, is searched in one window per user without joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 705 -> 317 s, shuffle 3.45 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2588 -> 1174 s, shuffle 20.79 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.53 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 839 -> 1040 MB; with hot keys, at 1 GB of input CPU 609 -> 309 s, shuffle 3.17 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.42 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,6 +2,7 @@
 
 All three look back in a user's time line. One user may hold a large part of all rows, so time lines are
 cut into hours. Each hour is searched by itself, and a small table says what the hours before it left.
+Visits need no such table: their actions are first added up to one row per user and half hour.
 """
 
 from __future__ import annotations
@@ -21,13 +22,17 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def last_before(rows: DataFrame, value: Column, out: str, order: tuple[str, ...] = ("at",)) -> DataFrame:
+def last_before(rows: DataFrame, value: Column, out: str, order: tuple[str, ...] = ("at",), cut_hours: bool = True) -> DataFrame:
     """``rows`` with ``out``: the latest value that isn't null in the user's rows before, by ``order``.
 
-    ``rows`` has ``user_id`` and ``at``, neither null; ``order`` begins with ``at``.
+    ``rows`` has ``user_id`` and ``at``, neither null; ``order`` begins with ``at``. Without ``cut_hours`` a
+    user's rows are searched in one piece, for rows that are few in any hour.
     """
-    cut = rows.withColumn("_value", value).withColumn("_hour", F.timestamp_diff("HOUR", _epoch(), F.col("at")))
     earlier = (Window.unboundedPreceding, -1)
+    if not cut_hours:
+        line = Window.partitionBy("user_id").orderBy(*order).rowsBetween(*earlier)
+        return rows.withColumn(out, F.last(value, ignorenulls=True).over(line))
+    cut = rows.withColumn("_value", value).withColumn("_hour", F.timestamp_diff("HOUR", _epoch(), F.col("at")))
     left = F.last("_left", ignorenulls=True).over(Window.partitionBy("user_id").orderBy("_hour").rowsBetween(*earlier))
     known = F.when(F.col("_value").isNotNull(), F.struct(*order, F.col("_value").alias("value")))
     hours = (cut.groupBy("user_id", "_hour").agg(F.max_by("_value", F.when(known.isNotNull(), F.struct(*order))).alias("_left"))
@@ -83,16 +88,22 @@ def post_actions(posts: DataFrame) -> DataFrame:
 def user_visits(actions: DataFrame, silence_minutes: int = 30) -> DataFrame:
     """Visits of each user, ended by silence: ``user_id, visit_start, visit_end, comments, posts``.
 
-    Actions of one instant are added up first. A visit is named by its start, the last action so far that
-    came after silence.
+    Time is cut into slots as long as the silence. A user's actions in one slot always belong to one visit, so
+    they are added up first, and even the busiest user has only one row a slot. A visit is named by its start,
+    the last slot so far that began after silence.
     """
-    moments = actions.groupBy("user_id", "at").agg(F.sum("comments").alias("comments"), F.sum("posts").alias("posts"))
+    silence = max(silence_minutes * 60_000_000, 1)
+    since = F.timestamp_diff("MICROSECOND", _epoch(), F.col("at"))
+    slots = (actions.where(F.col("user_id").isNotNull() & F.col("at").isNotNull())
+             .groupBy("user_id", (since - F.pmod(since, F.lit(silence))).alias("_slot"))
+             .agg(F.min("at").alias("at"), F.max("at").alias("until"), F.sum("comments").alias("comments"),
+                  F.sum("posts").alias("posts")))
     gap = F.timestamp_diff("MICROSECOND", F.col("previous"), F.col("at"))
-    begins = F.col("previous").isNull() | (gap >= silence_minutes * 60_000_000)
-    starts = last_before(moments, F.col("at"), "previous").withColumn("start", F.when(begins, F.col("at")))
-    named = last_before(starts, F.col("start"), "earlier").withColumn("visit_start", F.coalesce("start", "earlier"))
+    begins = F.col("previous").isNull() | (gap >= silence)
+    starts = last_before(slots, F.col("until"), "previous", cut_hours=False).withColumn("start", F.when(begins, F.col("at")))
+    named = last_before(starts, F.col("start"), "earlier", cut_hours=False).withColumn("visit_start", F.coalesce("start", "earlier"))
     return named.groupBy("user_id", "visit_start").agg(
-        F.max("at").alias("visit_end"), F.sum("comments").alias("comments"), F.sum("posts").alias("posts")).select(
+        F.max("until").alias("visit_end"), F.sum("comments").alias("comments"), F.sum("posts").alias("posts")).select(
         "user_id", "visit_start", "visit_end", "comments", "posts")
 
 

@@ -51,6 +51,18 @@ def test_visits_end_after_half_an_hour(spark):
     assert sorted(map(list, tl.user_visits(table).collect())) == expected
 
 
+def test_visits_move_actions_only_twice(spark):
+    """Once to add up a user's half hours, wherever a busy user's actions lie, and once to line them up."""
+    rows = [(1, START + timedelta(seconds=i), 1, 0) for i in range(4000)] + [(1, None, 1, 0), (None, START, 0, 1)]
+    rows += [(2, datetime(1969, 12, 31, 23, 45) + timedelta(minutes=m), 0, 1) for m in (0, 29, 59, 59)]
+    table = spark.createDataFrame(rows, "user_id int, at timestamp_ntz, comments int, posts int")
+    visits = tl.user_visits(table)
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2 and "hashpartitioning(user_id#" in plan and "Join" not in plan
+    assert sorted((r["user_id"], r["visit_end"] - r["visit_start"], r["comments"], r["posts"]) for r in visits.collect()) == [
+        (1, timedelta(seconds=3999), 4000, 0), (2, timedelta(0), 0, 2), (2, timedelta(minutes=29), 0, 2)]
+
+
 def profile(user, day, name, views=0):
     return (user, None, None, name, day and f"2015-01-{day:02d}T00:00:00.000", None, None, None, views, 0, 0, None)
 
