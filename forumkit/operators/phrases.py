post_phrase_search: gather a word's positions within the post's row

Symptom: building the index of word positions spilled several times its input to disk.
Evidence: over 100 copies' worth of posts (378 MB), 4,760 MB spilled; 4,460 MB of it in grouping single word occurrences, which each task had to sort, and which ran twice as the range partitioning samples its input first.
Fix: a post's words are sorted and grouped inside its own row, so nothing is left to group across rows; the search index's way of counting words is shared for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 849 s, shuffle 1.47 -> 1.70 GB, spill 2.13 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4768 -> 3457 s, shuffle 8.93 -> 10.32 GB, spill 27.16 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 930 -> 734 s, shuffle 1.47 -> 1.70 GB, spill 2.13 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from forumkit.operators.discussions import post_words, words_in
+from forumkit.operators.discussions import post_words, word_runs, words_in
 
 
 def position_index(posts: DataFrame) -> DataFrame:
     """``word, post_id, positions``: where each word stands in each post, from 0, in order.
 
-    Rows are sorted by word, so that a search reads only the files and row groups of its own words. A
-    common word fills several files.
+    A post's words are gathered within its row, so no task has to sort the single words of all its posts. Rows
+    are sorted by word, so that a search reads only the files and row groups of its own words. A common word
+    fills several files.
     """
-    placed = post_words(posts).select("post_id", F.posexplode("words").alias("position", "word"))
-    return (placed.groupBy("word", "post_id").agg(F.array_sort(F.collect_list("position")).alias("positions"))
+    placed = F.transform("words", lambda word, i: F.struct(word.alias("word"), i.alias("position")))
+    lines = (post_words(posts).select("post_id", F.sort_array(placed).alias("placed"))
+             .select("post_id", F.col("placed.word").alias("words"), F.col("placed.position").alias("places")))
+    found = word_runs("words", lambda i, j: F.slice("places", i + 1, j - i + 1).alias("positions"))
+    return (lines.select("post_id", F.inline(found)).select("word", "post_id", "positions")
             .repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id"))
 
 

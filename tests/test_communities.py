@@ -100,6 +100,15 @@ def test_phrases_stand_word_for_word(spark, scratch):
                                        ("the the", 1, 2), ("the the", 2, 1), ("to use the", 1, 1), ("to use the", 2, 1)]
 
 
+def test_words_are_gathered_within_their_post(spark):
+    rows = [(1, 1, 1, 1, "b a", "a é b a", None), (2, 2, 1, 1, None, None, None), (3, 3, 1, 1, "?!", "", None),
+            (4, 4, 1, 1, None, "old", None), (5, 4, 1, 1, None, "a", None), (6, None, 1, 1, None, "a", None)]
+    index = position_index(spark.createDataFrame(rows, POST))
+    assert [tuple(r) for r in index.collect()] == [("a", 1, [1, 2, 5]), ("a", 4, [0]), ("b", 1, [0, 4]), ("é", 1, [3])]
+    above = index._jdf.queryExecution().executedPlan().toString().split("Generate ")[0]
+    assert "Aggregate" not in above and above.count("Sort [") == 1
+
+
 def test_phrase_of_one_word_counts_like_the_search_index(spark, sf0001):
     found = {r["post_id"]: r["occurrences"] for r in d.post_phrase_search(spark, sf0001, ("The",)).collect()}
     index = {r["post_id"]: r["occurrences"] for r in d.post_search_index(spark, sf0001).where("word = 'the'").collect()}
