@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forumkit import schemas
 from forumkit.operators import hot_words as hw
 from forumkit.operators.comments import anonymized_comments
-from forumkit.operators.discussions import post_search_index
+from forumkit.operators.discussions import post_search_index, question_threads
 from forumkit.operators.influence import user_influence
 from forumkit.operators.integrity import dangling_rows
 from forumkit.plans.hot_words import hot_word_comments_stored_filter
@@ -31,6 +31,21 @@ def test_search_index(spark):
                    ("café", 2): (1, 0.0), ("x", 2): (1, half)}
 
 
+def test_threads_match_posts_and_comments_once(spark):
+    posts = spark.createDataFrame(
+        [(1, 1, 1, None, "old", None, None, 0), (2, 1, 1, 7, None, "q", 5, 0), (3, 2, 2, 1, None, "b", None, 3), (4, 3, 2, 1, None, None, 6, None),
+         (5, 4, 2, None, None, "lost", 6, 0), (6, 5, 2, 99, None, "lost", 6, 0), (7, 6, 2, 3, None, "lost", 6, 0), (8, 7, 1, None, "t", None, 6, 0),
+         (9, 8, 5, 1, "wiki", None, 6, 0), (10, None, 1, None, "lost", None, 6, 0), (11, 9, None, 1, "lost", None, 6, 0)],
+        "line_no long, id long, post_type_id int, parent_id long, title string, body string, owner_user_id long, score int")
+    said = [(i, post, 0, text, None, user, None) for i, post, text, user in
+            [(12, 1, "y", None), (11, 1, None, 5), (13, 3, "z", 5), (14, 5, "lost", 5), (15, 50, "lost", 5), (16, 8, "lost", 5)]]
+    threads = question_threads(posts, spark.createDataFrame(said + said[:3], schemas.COMMENTS))
+    plan = threads._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 4 and plan.count("Join ") == 1
+    assert sorted(threads.collect()) == [
+        (1, None, "q", [(11, 5, None), (12, None, "y")], [(2, None, 3, "b", []), (3, 6, None, None, [(13, 5, "z")])]), (7, "t", None, [], [])]
+
+
 def test_influence_solves_its_equation(spark):
     links = [(1, 2, 3), (1, 3, 1), (2, 3, 2), (3, 1, 1), (-1, 1, 5), (-1, 4, 5)]
     got = {r["user_id"]: r["influence"] for r in
